@@ -150,9 +150,14 @@ def distinct_values(df: DataFrame, column: str = "country") -> DataFrame:
     return df.select(column).distinct()
 
 
-def values_outside_domain(df: DataFrame, column: str, allowed: DataFrame | Iterable[str]) -> DataFrame:
-    """Distinct values of ``column`` not exactly equal to an allowed name; NULL is outside."""
+def values_outside_domain(df: DataFrame, column: str, allowed: DataFrame | Iterable[str] | None) -> DataFrame:
+    """Distinct values of ``column`` not exactly equal to an allowed name; NULL is outside.
+
+    ``None`` allows every name, leaving only NULL outside.
+    """
     values = df.select(column).distinct()
+    if allowed is None:
+        return values.where(F.col(column).isNull())
     if isinstance(allowed, DataFrame):
         names = allowed.select(F.col(allowed.columns[0]).alias("__allowed_name")).distinct()
         return values.join(names, values[column] == names["__allowed_name"], "left_anti")

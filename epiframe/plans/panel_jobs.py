@@ -14,10 +14,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.operators import arrivals, metrics, profiling, quality, sketches
 from epiframe.operators import clean as clean_ops
-from epiframe.operators import metrics
 from epiframe.sources.panel import (
     DEFAULT_WATCH_LIST,
+    FIGURE_COLUMNS,
     allowed_names,
     read_raw_panel,
     read_watch_lists,
@@ -25,6 +26,8 @@ from epiframe.sources.panel import (
 )
 
 DEFAULT_DAY = "2021-07-01"
+# Columns that identify a raw row: arrival order, fetch time and the key.
+ROW_ID_COLUMNS = ("seq", "fetched_at", "country", "date")
 
 
 class _Default:
@@ -83,3 +86,174 @@ def growth_all_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_side_by_side(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.metrics_side_by_side(clean_all_locations(spark, tables_dir))
+
+
+# --- input rules over the whole raw panel ------------------------------------
+
+
+def check_input(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """The five input rules over every raw row, one summary row per rule."""
+    return quality.check_input(raw_panel(spark, tables_dir), as_of)
+
+
+def input_verdict(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """Overall verdict of the input rules: passed, total_rules and the failed rule names."""
+    return quality.input_verdict(check_input(spark, tables_dir, as_of))
+
+
+def rule_no_future_dates(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return quality.rule_no_future_dates(raw_panel(spark, tables_dir), as_of)
+
+
+def rule_keys_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rule_keys_not_null(raw_panel(spark, tables_dir))
+
+
+def rule_unique_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rule_unique_key(raw_panel(spark, tables_dir))
+
+
+def rule_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rule_positive(raw_panel(spark, tables_dir))
+
+
+def rule_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rule_non_negative(raw_panel(spark, tables_dir))
+
+
+def quarantine_input_rows(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return quality.quarantine_input_rows(raw_panel(spark, tables_dir), as_of)
+
+
+def rule_counts_by_location(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return quality.rule_counts_by_location(raw_panel(spark, tables_dir), as_of)
+
+
+# --- rules and checks over the clean table and metrics -------------------------
+
+
+def check_clean(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    names = resolve_allowed(spark, tables_dir, allowed)
+    clean = clean_ops.clean_panel(raw_panel(spark, tables_dir), names)
+    return quality.check_clean(clean, names)
+
+
+def rule_no_nulls(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.rule_no_nulls(clean_panel(spark, tables_dir, allowed))
+
+
+def rule_no_duplicate_rows(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.rule_no_duplicate_rows(clean_panel(spark, tables_dir, allowed))
+
+
+def rule_allowed_values(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    names = resolve_allowed(spark, tables_dir, allowed)
+    clean = clean_ops.clean_panel(raw_panel(spark, tables_dir), names)
+    return quality.rule_allowed_values(clean, names)
+
+
+def check_incidence(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.check_incidence(incidence_7d(spark, tables_dir, allowed))
+
+
+def incidence_examples(spark: SparkSession, tables_dir: str, allowed=DEFAULT, n: int = 5) -> DataFrame:
+    """Up to ``n`` out-of-range incidence rows, first by country then date."""
+    return quality.incidence_examples(incidence_7d(spark, tables_dir, allowed), n)
+
+
+def rule_in_range(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.rule_in_range(incidence_7d(spark, tables_dir, allowed))
+
+
+def check_growth(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.check_growth(growth_factor_7d(spark, tables_dir, allowed))
+
+
+def rule_no_outliers(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    return quality.rule_no_outliers(growth_factor_7d(spark, tables_dir, allowed))
+
+
+# --- profiling ----------------------------------------------------------------
+
+
+def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.column_info(raw_panel(spark, tables_dir))
+
+
+def profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, null count and null share of every data column of the raw panel."""
+    return profiling.null_profile(raw_panel(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_profile(raw_panel(spark, tables_dir))
+
+
+def date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.date_range(raw_panel(spark, tables_dir))
+
+
+def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return profiling.head_rows(raw_panel(spark, tables_dir).select(*ROW_ID_COLUMNS), n)
+
+
+def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_ops.distinct_values(raw_panel(spark, tables_dir), "country")
+
+
+def values_outside_domain(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    names = resolve_allowed(spark, tables_dir, allowed)
+    return clean_ops.values_outside_domain(raw_panel(spark, tables_dir), "country", names)
+
+
+def null_profile_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_profile_by_group(raw_panel(spark, tables_dir), "country", FIGURE_COLUMNS)
+
+
+def date_coverage_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.date_coverage(raw_panel(spark, tables_dir), "country")
+
+
+# --- keys and arrivals -----------------------------------------------------------
+
+
+def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earliest-arrived raw row of every (country, date) pair: its seq, fetch time and key."""
+    return clean_ops.dedupe_keep_first(raw_panel(spark, tables_dir).select(*ROW_ID_COLUMNS))
+
+
+def mark_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_ops.mark_duplicates(raw_panel(spark, tables_dir)).select("seq", "is_repeated_key")
+
+
+def duplicate_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated keys; rows are compared as stored, so NaN equals NaN but not NULL."""
+    stored = spark.read.parquet(table_path(tables_dir, "country_days"))
+    return clean_ops.duplicate_key_groups(stored)
+
+
+def late_arrivals_by_location(spark: SparkSession, tables_dir: str, lag_days: int = arrivals.LAG_DAYS) -> DataFrame:
+    return arrivals.late_arrivals(raw_panel(spark, tables_dir), lag_days)
+
+
+def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.out_of_order_arrivals(raw_panel(spark, tables_dir))
+
+
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.series_gaps(clean_all_locations(spark, tables_dir))
+
+
+# --- approximate summaries -------------------------------------------------------
+
+
+def approx_incidence_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_quantiles(incidence_all_locations(spark, tables_dir), "country", "incidence_7d")
+
+
+def approx_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct(raw_panel(spark, tables_dir), "country", "date")
+
+
+def approx_heavy_countries(spark: SparkSession, tables_dir: str, share: float = sketches.HEAVY_SHARE) -> DataFrame:
+    return sketches.heavy_groups(raw_panel(spark, tables_dir), "country", share)
