@@ -14,12 +14,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import arrivals, metrics, profiling, quality, sketches
+from epiframe.operators import arrivals, metrics, profiling, quality, reports, sketches
 from epiframe.operators import clean as clean_ops
 from epiframe.sources.panel import (
     DEFAULT_WATCH_LIST,
     FIGURE_COLUMNS,
     allowed_names,
+    names_or_frame,
     read_raw_panel,
     read_watch_lists,
     table_path,
@@ -257,3 +258,39 @@ def approx_distinct_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_countries(spark: SparkSession, tables_dir: str, share: float = sketches.HEAVY_SHARE) -> DataFrame:
     return sketches.heavy_groups(raw_panel(spark, tables_dir), "country", share)
+
+
+# --- metric reports ------------------------------------------------------------------
+
+
+def metrics_on_date(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, allowed=DEFAULT) -> DataFrame:
+    return reports.metrics_on_date(clean_panel(spark, tables_dir, allowed), day)
+
+
+def latest_metrics_per_location(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    return reports.latest_metrics(clean_all_locations(spark, tables_dir), as_of)
+
+
+def peak_incidence_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.peak_incidence(incidence_all_locations(spark, tables_dir))
+
+
+def top_incidence_locations(spark: SparkSession, tables_dir: str, k: int = reports.TOP_K, as_of: str | None = None) -> DataFrame:
+    return reports.top_incidence(latest_metrics_per_location(spark, tables_dir, as_of), k)
+
+
+def incidence_rank_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.incidence_rank_by_date(incidence_all_locations(spark, tables_dir))
+
+
+def growth_outlier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.growth_outliers(growth_all_locations(spark, tables_dir))
+
+
+def watch_list_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidence for every named watch list, one row per list and metric row."""
+    lists = watch_lists(spark, tables_dir)
+    pairs = lists.select("list_name", "country").where(F.col("country").isNotNull()).distinct()
+    listed = names_or_frame(lists.select("country"))
+    clean = clean_ops.clean_panel(raw_panel(spark, tables_dir), listed)
+    return reports.watch_list_incidence(clean, pairs)

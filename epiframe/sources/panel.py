@@ -91,19 +91,25 @@ def watch_list_names(watch_lists: DataFrame, list_name: str = DEFAULT_WATCH_LIST
     )
 
 
-def allowed_names(watch_lists: DataFrame, list_name: str = DEFAULT_WATCH_LIST, max_literal: int = MAX_LITERAL_NAMES) -> list[str] | DataFrame:
-    """The names of one watch list, as a Python list when it is small.
+def names_or_frame(names: DataFrame, max_literal: int = MAX_LITERAL_NAMES) -> list[str] | DataFrame:
+    """Distinct non-NULL names of a one-column DataFrame, as a Python list when short.
 
     A short list becomes a literal ``IN`` filter that reaches the Parquet scan
     and skips row groups.  At most ``max_literal + 1`` names are fetched to
-    decide; a longer list is returned as a DataFrame and applied as a
-    left-semi join, which the planner broadcasts or shuffles by its size.
+    decide; a longer list stays a DataFrame and is applied as a left-semi
+    join, which the planner broadcasts or shuffles by its measured size.
     """
-    names = watch_list_names(watch_lists, list_name)
-    head = [r[0] for r in names.limit(max_literal + 1).collect()]
+    first = names.columns[0]
+    distinct = names.where(F.col(first).isNotNull()).distinct()
+    head = [r[0] for r in distinct.limit(max_literal + 1).collect()]
     if len(head) <= max_literal:
         return sorted(head)
-    return names
+    return distinct
+
+
+def allowed_names(watch_lists: DataFrame, list_name: str = DEFAULT_WATCH_LIST, max_literal: int = MAX_LITERAL_NAMES) -> list[str] | DataFrame:
+    """The names of one watch list, as a list when short and as a DataFrame otherwise."""
+    return names_or_frame(watch_list_names(watch_lists, list_name), max_literal)
 
 
 def names_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
