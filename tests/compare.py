@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("country_days", "feed_lines", "locations", "watch_lists")
@@ -33,6 +34,8 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
