@@ -183,7 +183,11 @@ def _repeated_rows(copies: Column) -> Column:
 
 def check_input(raw: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     """The five input rules over every raw row: rule_no, rule, passed, affected_rows, note."""
-    per_key = key_rule_counts(raw, as_of)
+    return rule_summary(key_rule_counts(raw, as_of))
+
+
+def rule_summary(per_key: DataFrame) -> DataFrame:
+    """The five-row rule summary from per-key counts (``key_rule_counts``), however they were gathered."""
     totals = per_key.agg(
         F.sum("no_future_dates").alias("no_future_dates"),
         F.sum("keys_not_null").alias("keys_not_null"),

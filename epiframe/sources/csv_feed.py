@@ -102,14 +102,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return body.withColumn("__fields", split_fields(F.col("__text")))
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
+def bound_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header, with the field count checked.
 
+    ``heads`` is the output of ``headers`` for the files of these lines; by
+    default it is taken from the header lines among ``lines`` themselves.
+
     ``__vals`` is the line's fields with missing-value tokens as NULL and
     ``__nums`` the numeric panel columns picked from it by header position
     (NULL where the header lacks the column).
     """
-    joined = data_lines(lines).join(headers(lines), "file_name", "inner")
+    heads = headers(lines) if heads is None else heads
+    joined = data_lines(lines).join(heads, "file_name", "inner")
     return joined.withColumns(
         {
             "__width_ok": F.size("__fields") == F.col("header_width"),
@@ -123,9 +127,9 @@ def _field(name: str) -> Column:
     return F.get(F.col("__vals"), F.col(f"__pos_{name}"))
 
 
-def classified(lines: DataFrame) -> DataFrame:
+def classified(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Bound data lines with ``reason``: NULL when the line is accepted, else the first failure."""
-    bound = bound_lines(lines)
+    bound = bound_lines(lines, heads)
     date = _field("date")
     bad_date = date.isNotNull() & parse_date_lenient(date).isNull()
     bad_number = F.exists("__nums", lambda v: v.isNotNull() & ~v.rlike(DECIMAL_PATTERN))
@@ -137,13 +141,13 @@ def classified(lines: DataFrame) -> DataFrame:
     return bound.withColumn("reason", reason)
 
 
-def ingest_csv_lines(lines: DataFrame) -> DataFrame:
+def ingest_csv_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Accepted data lines in the panel schema: file_name, line_no, location, date, code, continent, figures.
 
     ``figures`` maps every numeric panel column to its value, NULL where the
     field is missing or the header lacks the column.
     """
-    accepted = classified(lines).where(F.col("reason").isNull())
+    accepted = classified(lines, heads).where(F.col("reason").isNull())
     figures = F.map_from_arrays(
         F.array(*[F.lit(c) for c in NUMERIC_COLUMNS]),
         F.transform("__nums", lambda v: v.cast("double")),
@@ -159,9 +163,9 @@ def ingest_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
+def quarantine_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Rejected non-empty data lines with the first reason each fails and the line as stored."""
-    rejected = classified(lines).where(F.col("reason").isNotNull())
+    rejected = classified(lines, heads).where(F.col("reason").isNotNull())
     return rejected.select("file_name", "line_no", "reason", "line")
 
 

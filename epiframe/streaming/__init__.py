@@ -1 +1 @@
-"""Incremental and streaming maintenance of the clean table, metrics and counters."""
+"""Structured Streaming versions of the cleaning, metric, rule and feed jobs."""
