@@ -17,10 +17,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "epiframe", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(
+    master: str = "local[*]",
+    app_name: str = "epiframe",
+    shuffle_partitions: int = 8,
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM, as in
+    a local run; on a cluster it is set at submission.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

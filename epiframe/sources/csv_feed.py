@@ -62,9 +62,13 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """The unquoted fields of one CSV line, as an array of strings."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, unquote)
+    """The unquoted fields of one CSV line, as an array of strings.
+
+    A line without a double quote is split on its commas directly; only
+    lines with quotes take the slower field pattern.
+    """
+    quoted = F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(quoted)
 
 
 def missing_to_null(value: Column) -> Column:
@@ -107,24 +111,23 @@ def bound_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
 
     ``heads`` is the output of ``headers`` for the files of these lines; by
     default it is taken from the header lines among ``lines`` themselves.
-
-    ``__vals`` is the line's fields with missing-value tokens as NULL and
-    ``__nums`` the numeric panel columns picked from it by header position
-    (NULL where the header lacks the column).
+    ``__nums`` holds the numeric panel columns picked from the split fields
+    by header position, missing-value tokens and absent columns as NULL; each
+    element reads one field, so a line costs one pass over its fields.
     """
     heads = headers(lines) if heads is None else heads
     joined = data_lines(lines).join(heads, "file_name", "inner")
     return joined.withColumns(
         {
             "__width_ok": F.size("__fields") == F.col("header_width"),
-            "__vals": F.transform("__fields", missing_to_null),
+            "__nums": F.transform("__num_pos", lambda p: missing_to_null(F.get(F.col("__fields"), p))),
         }
-    ).withColumn("__nums", F.transform("__num_pos", lambda p: F.get(F.col("__vals"), p)))
+    )
 
 
 def _field(name: str) -> Column:
     """The missing-normalised value of text column ``name`` on a line, NULL if its header lacks it."""
-    return F.get(F.col("__vals"), F.col(f"__pos_{name}"))
+    return missing_to_null(F.get(F.col("__fields"), F.col(f"__pos_{name}")))
 
 
 def classified(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
@@ -177,7 +180,8 @@ def normalize_missing_fields(lines: DataFrame) -> DataFrame:
     `` NA`` stay text.
     """
     ok = bound_lines(lines).where(F.col("__width_ok"))
-    pairs = F.arrays_zip(F.col("header").alias("column_name"), F.col("__vals").alias("value"))
+    values = F.transform("__fields", missing_to_null)
+    pairs = F.arrays_zip(F.col("header").alias("column_name"), values.alias("value"))
     exploded = ok.select("file_name", "line_no", F.explode(pairs).alias("__p"))
     return exploded.select(
         "file_name",
