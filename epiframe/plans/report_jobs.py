@@ -17,7 +17,7 @@ from epiframe.operators import metrics, quality
 from epiframe.operators import clean as clean_ops
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
-from epiframe.sources import csv_sink
+from epiframe.sources import csv_sink as csv_files
 
 CLEAN_CSV_COLUMNS = ["location", "date", "new_cases", "people_vaccinated", "population"]
 # Dataset name of each report table and the column its total sums.
@@ -33,8 +33,8 @@ def default_root(spark: SparkSession, name: str) -> str:
 def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None, allowed=panel_jobs.DEFAULT) -> DataFrame:
     """Writes the clean table as CSV with a header and returns its rows read back as text."""
     target = out_dir or default_root(spark, "clean_csv")
-    csv_sink.write_csv(panel_jobs.clean_panel(spark, tables_dir, allowed), target)
-    return csv_sink.read_csv_text(spark, target, CLEAN_CSV_COLUMNS)
+    csv_files.write_csv(panel_jobs.clean_panel(spark, tables_dir, allowed), target)
+    return csv_files.read_csv_text(spark, target, CLEAN_CSV_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
