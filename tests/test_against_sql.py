@@ -6,7 +6,9 @@ from __future__ import annotations
 import pytest
 from compare import assert_same
 
-from epiframe.plans import panel_jobs, reference_sql, reference_sql_names
+from epiframe.plans import panel_jobs, reference_sql, reference_sql_names, report_jobs
+
+JOB_MODULES = (panel_jobs, report_jobs)
 
 # A regular scale and the small copy of the tables with nulls, repeated rows and repeated keys.
 SCALES = ("sf0.01", "odd")
@@ -16,5 +18,5 @@ SCALES = ("sf0.01", "odd")
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_sql(spark, data_root, name, scale):
     tables = str(data_root / scale)
-    job = getattr(panel_jobs, name)
+    job = next(getattr(m, name) for m in JOB_MODULES if hasattr(m, name))
     assert_same(job(spark, tables), reference_sql(name), tables)
