@@ -186,15 +186,21 @@ def check_input(raw: DataFrame, as_of: str | Column | None = None) -> DataFrame:
     return rule_summary(key_rule_counts(raw, as_of))
 
 
-def rule_summary(per_key: DataFrame) -> DataFrame:
-    """The five-row rule summary from per-key counts (``key_rule_counts``), however they were gathered."""
-    totals = per_key.agg(
+def rule_totals(per_key: DataFrame) -> DataFrame:
+    """One row from per-key counts: ``rows`` checked and the affected rows of each input rule."""
+    return per_key.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
         F.sum("no_future_dates").alias("no_future_dates"),
         F.sum("keys_not_null").alias("keys_not_null"),
         F.sum(_repeated_rows(F.col("copies"))).alias("unique_key"),
         F.sum("population_positive").alias("population_positive"),
         F.sum("new_cases_non_negative").alias("new_cases_non_negative"),
     )
+
+
+def rule_summary(per_key: DataFrame) -> DataFrame:
+    """The five-row rule summary from per-key counts (``key_rule_counts``), however they were gathered."""
+    totals = rule_totals(per_key)
     records = [
         F.struct(
             F.lit(no).cast("int").alias("rule_no"),

@@ -100,14 +100,14 @@ def full_report_run(
     raw = panel_jobs.raw_panel(spark, tables_dir)
     names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
 
-    input_summary = quality.check_input(raw, as_of)
-    input_verdict = quality.input_verdict(input_summary).select("passed")
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("rows"))
+    # One pass over the raw rows gives both the rows checked and every rule's count.
+    totals = quality.rule_totals(quality.key_rule_counts(raw, as_of)).first()
+    input_passed = all((totals[name] or 0) == 0 for _, name, _ in quality.INPUT_RULES)
     stored = write_report(clean_ops.clean_panel(raw, names), root)
 
     summary = {r.table_name: r.rows for r in bundle_summary(stored).collect()}
     checks = [
-        ("check_input", raw_rows.first().rows, input_verdict.first().passed),
+        ("check_input", totals["rows"], input_passed),
         ("check_clean", *_rows_passed(quality.check_clean(stored["clean"], names))),
         ("check_incidence", *_rows_passed(quality.check_incidence(stored["incidence_7d"]))),
         ("check_growth", summary["growth_factor_7d"], quality.check_growth(stored["growth_factor_7d"]).first().passed),

@@ -6,6 +6,13 @@ same input, replaces its own folder, so replays neither lose nor duplicate
 rows; folders of batches that never committed are replaced the same way when
 the stream resumes.  Reading takes, per key, the row of the highest batch id,
 an aggregate that combines on the map side before it shuffles.
+
+Every ``snapshot_every`` batches the latest row of every key is also written
+to ``<root>/_snapshots/upto=<id>`` (a folder that partition discovery of the
+log skips).  Reads start from the newest complete snapshot and add only the
+batch folders after it, which partition pruning selects, so the cost of a
+read is bounded by the table plus the batches since the last snapshot, not
+by the whole history of the log.  Older folders are left in place.
 """
 
 from __future__ import annotations
@@ -16,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+SNAPSHOT_EVERY = 20
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -45,12 +54,80 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
-def read_all(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """Every logged row with its ``batch_id``; an empty table of ``schema`` when nothing was logged."""
+SNAPSHOTS = "_snapshots"
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path)]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The batch id of the newest complete snapshot under ``root``, or None."""
+    folder = f"{root.rstrip('/')}/{SNAPSHOTS}"
+    ids = sorted(
+        (int(name.split("=", 1)[1]) for name in _children(spark, folder) if name.startswith("upto=")),
+        reverse=True,
+    )
+    for i in ids:
+        if _exists(spark, f"{folder}/upto={i}/_SUCCESS"):
+            return i
+    return None
+
+
+def read_all(spark: SparkSession, root: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """Logged rows with their ``batch_id``, from the newest snapshot on; empty of ``schema`` when nothing was logged.
+
+    With ``before``, only batches below it are read (and only snapshots below it used).
+    """
     full = StructType([*as_struct(schema).fields]).add(BATCH_COLUMN, "long")
     if not _exists(spark, root):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    snap = latest_snapshot(spark, root)
+    if snap is not None and before is not None and snap >= before:
+        snap = _snapshot_below(spark, root, before)
+    changes = spark.read.schema(full).parquet(root) if _has_batches(spark, root) else spark.createDataFrame([], full)
+    if before is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) < F.lit(before))
+    if snap is None:
+        return changes
+    base = spark.read.schema(as_struct(schema)).parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/upto={snap}")
+    base = base.withColumn(BATCH_COLUMN, F.lit(snap).cast("long"))
+    return base.unionByName(changes.where(F.col(BATCH_COLUMN) > F.lit(snap)))
+
+
+def _snapshot_below(spark: SparkSession, root: str, before: int) -> int | None:
+    folder = f"{root.rstrip('/')}/{SNAPSHOTS}"
+    ids = sorted((int(n.split("=", 1)[1]) for n in _children(spark, folder) if n.startswith("upto=")), reverse=True)
+    return next((i for i in ids if i < before and _exists(spark, f"{folder}/upto={i}/_SUCCESS")), None)
+
+
+def _has_batches(spark: SparkSession, root: str) -> bool:
+    return any(name.startswith(f"{BATCH_COLUMN}=") for name in _children(spark, root))
+
+
+def write_snapshot(spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], batch_id: int) -> None:
+    """Writes the latest row of every key, through batch ``batch_id``, as a snapshot of the log.
+
+    It reads the previous snapshot and the batches up to this one, never the
+    folder it writes, so a repeated call after a stop writes the same rows.
+    """
+    logged = read_all(spark, root, schema, before=batch_id + 1)
+    latest = latest_of(logged, keys, schema)
+    latest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/upto={int(batch_id)}")
+
+
+def write_batch_and_snapshot(
+    df: DataFrame, root: str, batch_id: int, schema: StructType | str, keys: Sequence[str], snapshot_every: int
+) -> None:
+    """Logs a batch and, every ``snapshot_every`` batches, a snapshot through it."""
+    write_batch(df, root, batch_id)
+    if snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0:
+        write_snapshot(df.sparkSession, root, schema, keys, batch_id)
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]) -> DataFrame:

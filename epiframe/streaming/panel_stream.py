@@ -141,15 +141,28 @@ def recompute_metrics(clean_root: str, changed: DataFrame) -> DataFrame:
     return joined.where(keep).select(*[f.name for f in changelog.as_struct(METRIC_SCHEMA).fields])
 
 
-def maintain_panel(spark: SparkSession, source: str, root: str, allowed, files_per_trigger: int = 1) -> None:
+def maintain_panel(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    allowed,
+    files_per_trigger: int = 1,
+    snapshot_every: int = changelog.SNAPSHOT_EVERY,
+) -> None:
     """Keeps the clean table and both rolling metrics current over the landed raw rows."""
     clean_root, metric_root = f"{root}/clean", f"{root}/metrics"
 
+    keys = ["location", "date"]
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        changed = as_clean_rows(batch)
-        changelog.write_batch(changed, clean_root, batch_id)
-        stored = changelog.read_all(spark, clean_root, CLEAN_SCHEMA).where(F.col(changelog.BATCH_COLUMN) == batch_id)
-        changelog.write_batch(recompute_metrics(clean_root, stored.drop(changelog.BATCH_COLUMN)), metric_root, batch_id)
+        changelog.write_batch(as_clean_rows(batch), clean_root, batch_id)
+        stored = spark.read.schema(changelog.as_struct(CLEAN_SCHEMA)).parquet(
+            f"{clean_root}/{changelog.BATCH_COLUMN}={int(batch_id)}"
+        )
+        metric_rows = recompute_metrics(clean_root, stored)
+        changelog.write_batch_and_snapshot(metric_rows, metric_root, batch_id, METRIC_SCHEMA, keys, snapshot_every)
+        if snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0:
+            changelog.write_snapshot(spark, clean_root, CLEAN_SCHEMA, keys, batch_id)
 
     raw = normalize_nan(file_stream(spark, source, files_per_trigger))
     run_until_consumed(first_complete_rows(raw, allowed), root, process)
@@ -172,9 +185,11 @@ def fixed_day(as_of: str | None) -> str:
     return as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
 
 
-def _log_process(spark: SparkSession, target: str) -> Callable[[DataFrame, int], None]:
+def _log_process(target: str, schema: str, keys: list[str], snapshot_every: int = changelog.SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that logs the changed keys, with a snapshot every ``snapshot_every`` batches."""
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, target, batch_id)
+        changelog.write_batch_and_snapshot(batch, target, batch_id, schema, keys, snapshot_every)
 
     return process
 
@@ -185,7 +200,7 @@ def maintain_rule_counts(spark: SparkSession, source: str, root: str, as_of: str
     per_key = quality.key_rule_counts(raw, as_of).select(
         *[F.col(f.name).cast(f.dataType) for f in changelog.as_struct(RULE_KEY_SCHEMA).fields]
     )
-    run_until_consumed(per_key, root, _log_process(spark, f"{root}/keys"))
+    run_until_consumed(per_key, root, _log_process(f"{root}/keys", RULE_KEY_SCHEMA, list(KEYS)))
 
 
 def stored_rule_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +229,7 @@ def maintain_duplicate_keys(spark: SparkSession, source: str, root: str, files_p
     grouped = stored.withColumn("content_hash", content_hash(stored)).groupBy(*KEYS, "content_hash").agg(
         F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
-    run_until_consumed(grouped, root, _log_process(spark, f"{root}/contents"))
+    run_until_consumed(grouped, root, _log_process(f"{root}/contents", CONTENT_SCHEMA, [*KEYS, "content_hash"]))
 
 
 def stored_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +248,7 @@ def stored_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def maintain_late_arrivals(spark: SparkSession, source: str, root: str, lag_days: int, files_per_trigger: int = 1) -> None:
     """Per-country row counts, late rows and largest lag over the landed raw rows."""
     raw = file_stream(spark, source, files_per_trigger)
-    run_until_consumed(arrivals.late_arrivals(raw, lag_days), root, _log_process(spark, f"{root}/countries"))
+    run_until_consumed(arrivals.late_arrivals(raw, lag_days), root, _log_process(f"{root}/countries", LATE_SCHEMA, ["country"]))
 
 
 def stored_late_arrivals(spark: SparkSession, root: str) -> DataFrame:

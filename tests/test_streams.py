@@ -86,3 +86,17 @@ def test_restart_resumes_and_rerun_changes_nothing(spark, data_root, tmp_path):
     same(resumed, panel_jobs.growth_factor_7d(spark, str(src)))
     again = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root)
     assert spark_rows(again) == spark_rows(resumed)
+
+
+@pytest.mark.parametrize("tables", ["odd"], indirect=True)
+def test_snapshots_keep_results_equal(spark, tables):
+    from epiframe.streaming import changelog, panel_stream
+
+    src, landed, tmp = tables
+    root = str(tmp / "snap-state")
+    names = panel_jobs.resolve_allowed(spark, str(src), panel_jobs.DEFAULT)
+    panel_stream.maintain_panel(spark, str(landed / "country_days.parquet"), root, names, snapshot_every=2)
+    assert changelog.latest_snapshot(spark, f"{root}/clean") == 2
+    same(panel_stream.stored_clean(spark, root), panel_jobs.clean_panel(spark, str(src)))
+    metrics = panel_stream.stored_metrics(spark, root)
+    same(metrics.drop("incidence_7d"), panel_jobs.growth_factor_7d(spark, str(src)))
