@@ -103,3 +103,18 @@ def test_side_by_side_equals_separate_metrics(spark):
     inc = {(r.country, r.date): r.incidence_7d for r in metrics.incidence_7d(df).collect()}
     gro = {(r.location, r.date): r.growth_factor_7d for r in metrics.growth_factor_7d(df).collect()}
     assert side == {k: (inc[k], gro[k]) for k in gro}
+
+
+def test_long_watch_lists_filter_by_semi_join(spark, data_root):
+    from epiframe.plans import panel_jobs
+    from epiframe.sources.panel import allowed_names
+
+    tables = str(data_root / "odd")
+    lists = panel_jobs.watch_lists(spark, tables)
+    as_frame = allowed_names(lists, max_literal=1)
+    as_list = allowed_names(lists)
+    assert not isinstance(as_frame, list) and isinstance(as_list, list)
+    raw = panel_jobs.raw_panel(spark, tables)
+    by_join = sorted(map(tuple, clean.clean_panel(raw, as_frame).collect()), key=str)
+    by_list = sorted(map(tuple, clean.clean_panel(raw, as_list).collect()), key=str)
+    assert by_join == by_list
