@@ -126,22 +126,30 @@ def duplicate_key_groups(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Seq
     """Each key pair held by more than one row: copies, first and last seq, exact copies.
 
     ``exact_copies`` is copies minus the number of distinct rows once arrival
-    columns are ignored.  Give this the panel as stored, without NaN turned
-    into NULL, so that NaN equals NaN but not NULL.
+    columns are ignored.  Rows are grouped first by key and content, then by
+    key, so both levels combine map-side and a hot key adds one partial row
+    per distinct content and partition.  Grouping makes NaN equal to NaN
+    (but not to NULL) and -0.0 equal to 0.0; give this the panel as stored,
+    without NaN turned into NULL.
     """
-    content = [c for c in raw.columns if c not in ignore]
-    grouped = raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in content])).alias("distinct_rows"),
+    content = [c for c in raw.columns if c not in (*ignore, *keys)]
+    by_content = raw.groupBy(*keys, *[F.col(f"`{c}`") for c in content]).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("seq").alias("__first"),
+        F.max("seq").alias("__last"),
+    )
+    grouped = by_content.groupBy(*keys).agg(
+        F.sum("__n").alias("copies"),
+        F.min("__first").alias("first_seq"),
+        F.max("__last").alias("last_seq"),
+        F.count(F.lit(1)).alias("distinct_rows"),
     )
     return grouped.where(F.col("copies") > 1).select(
         *keys,
-        "copies",
+        F.col("copies").cast("bigint"),
         "first_seq",
         "last_seq",
-        (F.col("copies") - F.col("distinct_rows")).alias("exact_copies"),
+        (F.col("copies") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
     )
 
 
