@@ -17,6 +17,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.functions.expressions import parse_date_strict
 from epiframe.operators import clean as clean_ops
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
@@ -48,17 +49,49 @@ def stored_rows(spark: SparkSession, root: str, before: int | None = None) -> Da
     return stored if before is None else stored.where(F.col("upto") <= F.lit(before))
 
 
+def batch_dates(rows: DataFrame, allowed) -> tuple:
+    """The smallest and largest date of the batch's complete rows of allowed entities, and whether any date is NULL.
+
+    One partial aggregate over the batch's ``seq`` range; the deduplication
+    does not change which dates occur, so it is left out.
+    """
+    df = clean_ops.filter_entities(clean_ops.drop_null_rows(rows), "country", allowed)
+    d = parse_date_strict("date")
+    return tuple(df.agg(F.min(d), F.max(d), F.max(d.isNull().cast("int"))).first())
+
+
+def stored_keys_for(stored: DataFrame, lo, hi, has_null: bool) -> DataFrame:
+    """The stored keys whose date lies in [lo, hi], plus NULL-date keys when ``has_null``.
+
+    Only these can equal a key of a batch with those dates.  The range
+    reaches the Parquet scan, so files and row groups of batches with other
+    dates are skipped by their min/max statistics.
+    """
+    date = F.col("date")
+    cond = date.between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+    if has_null:
+        cond = cond | date.isNull()
+    return stored.where(cond).select("location", "date")
+
+
 def apply_batch(spark: SparkSession, raw: DataFrame, allowed, root: str, mark: int | None, upper: int) -> None:
-    """Adds the rows of the ``seq`` range (mark, upper] to the stored table, then records the mark."""
+    """Adds the rows of the ``seq`` range (mark, upper] to the stored table, then records the mark.
+
+    A candidate key is dropped when an earlier batch stored it; that
+    anti-join reads only the stored keys within the batch's date range.
+    Each batch folder is sorted by date within its files so the range
+    skips what it can.
+    """
     rows = raw.where(F.col("seq") <= F.lit(upper))
     if mark is not None:
         rows = rows.where(F.col("seq") > F.lit(mark))
     candidates = clean_ops.clean_panel(rows, allowed, keep_seq=True)
-    kept = stored_rows(spark, root, mark).select("location", "date") if mark is not None else None
-    if kept is not None:
+    if mark is not None:
+        kept = stored_keys_for(stored_rows(spark, root, mark), *batch_dates(rows, allowed))
         cond = candidates["location"].eqNullSafe(kept["location"]) & candidates["date"].eqNullSafe(kept["date"])
         candidates = candidates.join(kept, cond, "left_anti")
-    candidates.withColumn("upto", F.lit(upper).cast("bigint")).write.mode("overwrite").parquet(f"{root}/clean/upto={upper}")
+    out = candidates.withColumn("upto", F.lit(upper).cast("bigint")).sortWithinPartitions("date")
+    out.write.mode("overwrite").parquet(f"{root}/clean/upto={upper}")
     spark.createDataFrame([(upper,)], "upto bigint").write.mode("overwrite").parquet(f"{root}/progress/upto={upper}")
 
 
