@@ -115,9 +115,11 @@ def write_snapshot(spark: SparkSession, root: str, schema: StructType | str, key
 
     It reads the previous snapshot and the batches up to this one, never the
     folder it writes, so a repeated call after a stop writes the same rows.
+    Each file is sorted by the keys, so a read that filters on the first key
+    skips the row groups of other keys by their min/max statistics.
     """
     logged = read_all(spark, root, schema, before=batch_id + 1)
-    latest = latest_of(logged, keys, schema)
+    latest = latest_of(logged, keys, schema).sortWithinPartitions(*keys)
     latest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/upto={int(batch_id)}")
 
 

@@ -28,7 +28,7 @@ from epiframe.functions.expressions import parse_date_strict
 from epiframe.operators import arrivals, metrics, quality
 from epiframe.operators.clean import CLEAN_COLUMNS, KEYS, REQUIRED, drop_null_rows, filter_entities
 from epiframe.sources import csv_feed
-from epiframe.sources.panel import normalize_nan
+from epiframe.sources.panel import MAX_LITERAL_NAMES, names_or_frame, normalize_nan
 from epiframe.streaming import changelog
 
 CLEAN_SCHEMA = (
@@ -118,20 +118,27 @@ def as_clean_rows(firsts: DataFrame) -> DataFrame:
     )
 
 
-def recompute_metrics(clean_root: str, changed: DataFrame) -> DataFrame:
+def recompute_metrics(clean_root: str, changed: DataFrame, max_literal: int = MAX_LITERAL_NAMES) -> DataFrame:
     """Metric rows whose windows may have changed: per changed location, from its earliest changed date on.
 
     A row at date d enters the windows of the rows after it, so every row of
     its location dated d or later is recomputed; a changed row with a NULL
     date sorts first and makes the whole series change.  Only the changed
-    locations' series are read back from the clean log.
+    locations' series are read back from the clean log: as a literal ``IN``
+    filter that reaches the Parquet scans of the snapshot and the batch
+    folders when the batch touches few locations, and as a left-semi join
+    otherwise.
     """
     spark = changed.sparkSession
     since = changed.groupBy("location").agg(
         F.min("date").alias("__since"), F.count_if(F.col("date").isNull()).alias("__null_dates")
     )
     logged = changelog.read_all(spark, clean_root, CLEAN_SCHEMA)
-    logged = logged.join(since.select("location"), "location", "left_semi")
+    touched = names_or_frame(since.select("location"), max_literal)
+    if isinstance(touched, DataFrame):
+        logged = logged.join(touched.withColumnRenamed(touched.columns[0], "location"), "location", "left_semi")
+    else:
+        logged = logged.where(F.col("location").isin(touched))
     series = changelog.latest_of(logged, ["location", "date"], CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
     growth = metrics.growth_factor_7d(series).withColumn(
         "incidence_7d", metrics.rolling_mean(metrics.rate_per_population("new_cases", "population"))

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from compare import spark_rows
+from pyspark.sql import functions as F
 
 from epiframe.plans import feed_jobs, panel_jobs, stream_jobs
 
@@ -100,3 +101,31 @@ def test_snapshots_keep_results_equal(spark, tables):
     same(panel_stream.stored_clean(spark, root), panel_jobs.clean_panel(spark, str(src)))
     metrics = panel_stream.stored_metrics(spark, root)
     same(metrics.drop("incidence_7d"), panel_jobs.growth_factor_7d(spark, str(src)))
+
+
+def test_changed_locations_as_list_or_join_give_the_same_metrics(spark, tmp_path):
+    # Rows made up for the test: two logged batches, the second changing one
+    # day of "A" and adding a NULL-date row of "B".
+    from epiframe.streaming import changelog, panel_stream
+
+    schema = changelog.as_struct(panel_stream.CLEAN_SCHEMA)
+    first = [("A", f"2021-01-{d:02d}", float(d), 1.0, 100.0, d) for d in range(1, 10)]
+    first += [("B", f"2021-01-{d:02d}", 2.0 * d, 1.0, 50.0, 20 + d) for d in range(1, 10)]
+    second = [("A", "2021-01-04", 40.0, 1.0, 100.0, 40), ("B", None, 7.0, 1.0, 50.0, 41)]
+    root = str(tmp_path / "clean")
+
+    def rows(data):
+        return spark.createDataFrame(data, "location string, date string, new_cases double, people_vaccinated double, population double, seq bigint").select(
+            "location", F.to_date("date").alias("date"), "new_cases", "people_vaccinated", "population", "seq"
+        ).select(*schema.fieldNames())
+
+    changelog.write_batch(rows(first), root, 0)
+    changelog.write_snapshot(spark, root, schema, ["location", "date"], 0)
+    changelog.write_batch(rows(second), root, 1)
+    changed = spark.read.schema(schema).parquet(f"{root}/batch_id=1")
+    as_list = panel_stream.recompute_metrics(root, changed)
+    as_join = panel_stream.recompute_metrics(root, changed, max_literal=0)
+    assert spark_rows(as_list) == spark_rows(as_join)
+    # "A" from its changed day on, and all of "B" because of its NULL date.
+    got = sorted((r.location, r.date is None) for r in as_list.collect())
+    assert got.count(("A", False)) == 6 and got.count(("B", False)) == 9 and got.count(("B", True)) == 1
