@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import spark_rows
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def test_a_batch_repeated_after_a_stop_leaves_the_table_unchanged(spark, data_ro
     assert spark_rows(incremental_jobs.stored_rows(spark, root).select(*clean_ops.CLEAN_COLUMNS)) == before
 
 
-def test_batches_over_built_rows_with_repeated_keys_and_null_dates(spark, tmp_path):
+@pytest.mark.parametrize("as_frame", [False, True])
+def test_batches_over_built_rows_with_repeated_keys_and_null_dates(spark, tmp_path, as_frame):
     # Rows made up for the test: key ("A", "2021-01-02") comes back in later
     # batches, NULL dates appear in two batches, one batch holds only an
     # entity that is not allowed, and one only rows missing a figure.
@@ -66,6 +68,8 @@ def test_batches_over_built_rows_with_repeated_keys_and_null_dates(spark, tmp_pa
         schema,
     )
     names = ["A", "B"]
+    if as_frame:
+        names = spark.createDataFrame([("A",), ("B",), ("B",)], "name string")
     root = str(tmp_path / "clean-state")
     mark = None
     for upper in (2, 5, 7, 8, 10):
