@@ -14,6 +14,8 @@ then aligned word by word, and those with few differences are kept.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -28,6 +30,7 @@ WINDOW = 12
 MARGIN = SEED_WORDS + WINDOW
 #: Cost of each word between two matches, in either text; a match earns its own words.
 GAP_COST = 0.05
+LAG = 100
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -79,31 +82,34 @@ def chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]
 
 
 def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Words to insert, delete or replace to turn one stretch into the other; ``most`` + 1 if more."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    head = int(differ[0]) if len(differ) else n
-    a, b = a[head:], b[head:]
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[len(a) - n :][::-1] != b[len(b) - n :][::-1])
-    tail = int(differ[0]) if len(differ) else n
-    a, b = a[: len(a) - tail], b[: len(b) - tail]
-    if abs(len(a) - len(b)) > most or not len(a) or not len(b):
-        return min(max(len(a), len(b)), most + 1)
-    if len(a) == len(b) and (replaced := int((a != b).sum())) <= 2:
-        return replaced
-    band = min(most, 64 + abs(len(a) - len(b)))
-    steps = np.arange(2 * band + 1)
-    padded = np.concatenate([np.full(band, -1, np.int64), b.astype(np.int64), np.full(band + len(a) + 1, -1, np.int64)])
-    row = np.where((steps >= band) & (steps - band <= len(b)), steps - band, most + 1)
-    for i, word in enumerate(a.tolist()):
-        inside = (steps + i + 1 - band >= 0) & (steps + i + 1 - band <= len(b))
-        cost = np.minimum(row + (padded[i : i + 2 * band + 1] != word), np.append(row[1:], most + 1) + 1)
-        cost = np.where(inside, cost, most + 1)
-        row = np.minimum(np.minimum.accumulate(cost - steps) + steps, most + 1)
-        if row.min() > most:
-            return most + 1
-    return int(min(row[len(b) - len(a) + band], most + 1))
+    """Words to insert, delete or replace to turn one stretch into the other; ``most`` + 1 if more.
+
+    For each number of edits and each shift of one stretch against the other,
+    only the farthest word reached is kept; equal words are skipped at once.
+    Shifts that lie LAG words behind the best one are given up, so long
+    stretches with many edits take time in proportion to those.
+    """
+    differing: dict[int, list[int]] = {}
+
+    def reach(i: int, shift: int) -> int:
+        if shift not in differing:
+            low, high = max(0, -shift), min(len(a), len(b) - shift)
+            differing[shift] = (np.flatnonzero(a[low:high] != b[low + shift : high + shift]) + low).tolist() + [max(low, high)]
+        return differing[shift][min(bisect_left(differing[shift], i), len(differing[shift]) - 1)]
+
+    goal, farthest = len(b) - len(a), {0: reach(0, 0)}
+    for done in range(most + 1):
+        if farthest.get(goal, -1) >= len(a):
+            return done
+        following = {}
+        for shift in range(max(min(farthest) - 1, -len(a)), min(max(farthest) + 1, len(b)) + 1):
+            i = max(farthest.get(shift, -2) + 1, farthest.get(shift - 1, -2), farthest.get(shift + 1, -2) + 1)
+            i = min(i, len(a), len(b) - shift)
+            if i >= max(0, -shift):
+                following[shift] = reach(i, shift)
+        front = max(2 * i + shift for shift, i in following.items()) - LAG
+        farthest = {shift: i for shift, i in following.items() if 2 * i + shift >= front}
+    return most + 1
 
 
 def aligned(one: np.ndarray, other: np.ndarray, lead: tuple[int, int], tail: tuple[int, int], least_equal: float) -> tuple[int, int, float]:
@@ -178,6 +184,8 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
         ]
         return pd.DataFrame(rows, columns=["left", "right", "equal"])
 
+    # The pairs are few bytes but much work, so they are dealt out by number.
+    both = both.repartition(linked.count() // 200 + 1)
     result = both.withColumn("fit", compared("piece", "other_piece")).select(
         F.col("id").alias(key), (F.col("start") - F.col("fit.left")).alias("start_word"), (F.col("end") + F.col("fit.right")).alias("end_word"),
         F.col("other").alias(f"other_{key}"), (F.col("other_start") - F.col("fit.left")).alias("other_start_word"),
