@@ -250,5 +250,6 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and places of personal data in every text of ``documents``."""
     docs = read(spark, tables, "documents").select("doc_id", "text")
     found = find(docs, fit(docs)).select("doc_id", "_certain", "_spans")
-    counts = [F.size(F.filter("_certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    kinds = F.transform("_certain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listing(F.array_sort("_certain")), 256).alias("base_sha256"), listing(F.col("_spans")).alias("spans"))

@@ -102,9 +102,9 @@ def _blocks(value: Column, count: int) -> Column:
 
 
 def links(fingerprints: DataFrame, max_bits: int = 2, shard_limit: int = 2000) -> DataFrame:
-    """(a, b) links between distinct fingerprints ``fp``, enough to connect all within ``max_bits`` (at most 2)."""
-    if not 0 <= max_bits <= 2:
-        raise ValueError("max_bits must be 0, 1 or 2")
+    """(a, b) links between distinct fingerprints ``fp``, enough to connect all within ``max_bits`` (1 or 2)."""
+    if max_bits not in (1, 2):
+        raise ValueError("max_bits must be 1 or 2")
     placed = fingerprints.select("fp", F.explode(_blocks(F.col("fp"), max_bits + 1)).alias("shard")).select("fp", "shard.*")
     sizes = placed.groupBy("block", "bits").count().where(F.col("count") > 1)
     shards = placed.join(sizes, ["block", "bits"])
@@ -118,6 +118,11 @@ def links(fingerprints: DataFrame, max_bits: int = 2, shard_limit: int = 2000) -
     single_bits = F.array(*[F.lit(int(np.uint64(1 << i).view(np.int64))) for i in range(64)])
     flipped = F.transform(single_bits, lambda bit: F.col("fp").bitwiseXOR(bit))
     large = shards.where(F.col("count") > shard_limit).select("fp").distinct()
+    if max_bits == 1:
+        # Of two values one bit apart, the one without the bit is reached from the other alone.
+        flipped = F.filter(flipped, lambda other: F.bit_count(other) < F.bit_count("fp"))
+        below = large.select(F.col("fp").alias("a"), F.explode(flipped).alias("b"))
+        return small.union(below.join(large.toDF("b"), "b", "left_semi"))
     large = large.select("fp", F.explode(F.concat(F.array("fp"), flipped)).alias("between"))
     met = large.groupBy("between").agg(F.collect_list("fp").alias("members")).where(F.size("members") > 1)
     met = met.select(F.explode("members").alias("a"), F.array_min("members").alias("b"))

@@ -2,9 +2,9 @@
 
 Two zstandard dictionaries are built, one from toxic and one from ordinary
 text.  Both start with the words common to all text, then hold the words
-that their own class uses far more often.  Every window of a text is
-compressed with both.  Where the toxic dictionary saves bytes, the window
-reads like toxic text.  A logistic curve, fitted on labelled texts that the
+that their own class uses far more often.  Every window of a text, one word
+wide, is compressed with both.  Where the toxic dictionary saves bytes, the
+window reads like toxic text.  A logistic curve, fitted on labelled texts that the
 dictionaries have not seen, turns the savings of a text's windows into a
 probability.
 """
@@ -12,6 +12,7 @@ probability.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.tables import bounded_sample, fold, read
 
-WINDOW = 48
-STEP = 32
+#: Two bytes for each character, so that a short word that matches saves more than the match costs.
+ENCODING = "utf-16-le"
 #: Savings in bytes at which windows are counted.
-SAVINGS = (2, 3, 4, 5, 6, 8)
+SAVINGS = (3, 5, 7, 9, 12, 16)
+KEPT_WORDS = 100_000
 THRESHOLD = 0.7
 
 
@@ -39,9 +41,10 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """A fast compressor without frame fields, so lengths differ only by content."""
     settings = zstandard.ZstdCompressionParameters.from_level(
         1, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False,
-        min_match=5, strategy=zstandard.STRATEGY_FAST, window_log=15, hash_log=14, chain_log=12,
+        min_match=6, strategy=zstandard.STRATEGY_GREEDY, window_log=19, hash_log=17, chain_log=12,
     )
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
@@ -49,12 +52,16 @@ def window_savings(texts: pd.Series, ordinary: bytes, toxic: bytes) -> np.ndarra
     """Per text, the log of how many windows the toxic dictionary shortens by each of SAVINGS, and of all windows."""
     plain, harsh = compressor(ordinary).compress, compressor(toxic).compress
     out = np.zeros((len(texts), len(SAVINGS) + 1))
+
+    @lru_cache(KEPT_WORDS)
+    def saved_by(word: str) -> int:
+        window = f" {word} ".encode(ENCODING, "replace")
+        return len(plain(window)) - len(harsh(window))
+
     for i, text in enumerate(texts):
-        data = b" " + b" ".join((text or "").lower().encode("utf-8", "replace").split()) + b" "
-        windows = [data[at : at + WINDOW] for at in range(0, len(data), STEP)]
-        saved = np.array([len(plain(w)) - len(harsh(w)) for w in windows])
+        saved = np.array([saved_by(word) for word in (text or "").lower().split()], int)
         out[i, :-1] = [(saved >= s).sum() for s in SAVINGS]
-        out[i, -1] = len(windows)
+        out[i, -1] = len(saved)
     return np.log1p(out)
 
 
@@ -77,14 +84,13 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1, r
 def class_dictionaries(sample: DataFrame, common_share: float, class_share: float, contrast: float) -> tuple[bytes, bytes]:
     """Dictionary contents from (label, text) rows: common words first, the class's most frequent own words last.
 
-    Near copies count once: rows of one label whose long words have the same
-    smallest hash are reduced to one.
+    Near copies count once: rows of one label whose runs of three words have
+    the same smallest hash are reduced to one.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"\s+"))
-    rows = sample.select("label", words.alias("words")).withColumn(
-        "sign", F.array_min(F.transform(F.filter("words", lambda w: F.length(w) >= 10), lambda w: F.xxhash64(w)))
-    )
-    rows = rows.dropDuplicates(["label", "sign"]).select("label", "words").persist()
+    rows = sample.select("label", F.split(F.lower("text"), r"\s+").alias("words"))
+    runs = F.arrays_zip("words", F.slice("words", 2, F.size("words")), F.slice("words", 3, F.size("words")))
+    rows = rows.withColumn("sign", F.array_min(F.transform(runs, lambda run: F.xxhash64(run))))
+    rows = rows.dropDuplicates(["label", "sign"]).select("label", F.array_distinct("words").alias("words")).persist()
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n = [max(1, sizes.get(y, 0)) for y in (0, 1)]
     shares = [F.sum((F.col("label") == y).cast("int")) for y in (0, 1)]
@@ -94,7 +100,7 @@ def class_dictionaries(sample: DataFrame, common_share: float, class_share: floa
     rows.unpersist()
 
     def text_of(words: list[tuple[float, str]]) -> bytes:
-        return b" ".join(w.encode("utf-8", "replace") for _, w in sorted(words)) + b" "
+        return "".join(f"{w} " for _, w in sorted(words)).encode(ENCODING, "replace")
 
     common, own = [], ([], [])
     for r in counted:
@@ -105,13 +111,13 @@ def class_dictionaries(sample: DataFrame, common_share: float, class_share: floa
         for y in (0, 1):
             if share[y] >= class_share and share[y] > contrast * (share[1 - y] + floor[1 - y]):
                 own[y].append((share[y], r["word"]))
-    base = b" " + text_of(common)
+    base = " ".encode(ENCODING) + text_of(common)
     return base + text_of(own[0]), base + text_of(own[1])
 
 
 def fit(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    sample_rows: int = 20_000, sample_chars: int = 20_000, common_share: float = 0.02, class_share: float = 0.01, contrast: float = 20.0,
+    sample_rows: int = 20_000, sample_chars: int = 20_000, common_share: float = 0.004, class_share: float = 0.01, contrast: float = 20.0,
 ) -> ToxicityModel:
     """A model from about ``sample_rows`` labelled texts of at most ``sample_chars`` characters.
 
