@@ -6,8 +6,10 @@ table only for keys that no earlier batch kept, so a later row never
 replaces a kept one.  A batch is written to its own folder
 ``clean/upto=<upper>`` with overwrite, and only then is the progress mark
 ``progress/upto=<upper>`` recorded.  A run that stops between the two
-repeats that batch on restart and replaces its folder with the same rows;
-a batch at or below the mark is skipped, so a rerun changes nothing.
+takes those rows again on restart.  Only batches with a recorded mark are
+read, so a folder left without one counts for nothing, wherever the restart
+cuts its ranges.  A batch at or below the mark is skipped, so a rerun changes
+nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from epiframe.functions.expressions import parse_date_strict
 from epiframe.operators import clean as clean_ops
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
-from epiframe.sources.panel import table_path
+from epiframe.sources.panel import names_key, table_path
 from epiframe.streaming import changelog
 
 STORED_SCHEMA = "location string, date date, new_cases double, people_vaccinated double, population double, seq bigint, upto bigint"
@@ -40,12 +42,13 @@ def progress_mark(spark: SparkSession, root: str) -> int | None:
 
 
 def stored_rows(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The stored clean rows with their ``seq`` and batch ``upto``, of batches up to ``before`` when given."""
+    """The stored clean rows with their ``seq`` and batch ``upto``, of recorded batches (up to ``before`` when given)."""
     path = f"{root}/clean"
     full = changelog.as_struct(STORED_SCHEMA)
-    if not changelog.is_dir(spark, path):
+    if not changelog.is_dir(spark, f"{root}/progress"):
         return spark.createDataFrame([], full)
-    stored = spark.read.schema(full).parquet(path)
+    recorded = spark.read.schema("upto bigint").parquet(f"{root}/progress")
+    stored = spark.read.schema(full).parquet(path).join(recorded, "upto", "left_semi").select(*full.fieldNames())
     return stored if before is None else stored.where(F.col("upto") <= F.lit(before))
 
 
@@ -121,8 +124,7 @@ def clean_panel_incremental(
     """
     source = table_path(tables_dir, "country_days")
     names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
-    key = repr(sorted(names)) if isinstance(names, list) else repr(names is None)
-    root = root or incremental_root(spark, source, key)
+    root = root or incremental_root(spark, source, names_key(names))
     raw = panel_jobs.raw_panel(spark, tables_dir)
     if upto is not None:
         raw = raw.where(F.col("seq") <= F.lit(upto))

@@ -19,11 +19,10 @@ from epiframe.operators import clean as clean_ops
 from epiframe.sources.panel import (
     DEFAULT_WATCH_LIST,
     FIGURE_COLUMNS,
-    allowed_names,
-    names_or_frame,
     read_raw_panel,
     read_watch_lists,
     table_path,
+    watch_list_names,
 )
 
 DEFAULT_DAY = "2021-07-01"
@@ -49,7 +48,7 @@ def watch_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_allowed(spark: SparkSession, tables_dir: str, allowed) -> list[str] | DataFrame | None:
     """The allowed entities: the default watch list, a given list, or ``None`` for all."""
     if isinstance(allowed, _Default):
-        return allowed_names(watch_lists(spark, tables_dir), DEFAULT_WATCH_LIST)
+        return watch_list_names(watch_lists(spark, tables_dir), DEFAULT_WATCH_LIST)
     if allowed is None or isinstance(allowed, DataFrame):
         return allowed
     return list(allowed)
@@ -181,12 +180,8 @@ def column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.column_info(raw_panel(spark, tables_dir))
 
 
-def profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type, null count and null share of every data column of the raw panel."""
-    return profiling.null_profile(raw_panel(spark, tables_dir))
-
-
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, null count and null share of every data column of the raw panel."""
     return profiling.null_profile(raw_panel(spark, tables_dir))
 
 
@@ -291,6 +286,6 @@ def watch_list_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidence for every named watch list, one row per list and metric row."""
     lists = watch_lists(spark, tables_dir)
     pairs = lists.select("list_name", "country").where(F.col("country").isNotNull()).distinct()
-    listed = names_or_frame(lists.select("country"))
+    listed = lists.select("country")
     clean = clean_ops.clean_panel(raw_panel(spark, tables_dir), listed)
     return reports.watch_list_incidence(clean, pairs)

@@ -10,6 +10,8 @@ is read back from what was written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from epiframe.operators import clean as clean_ops
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
 from epiframe.sources import csv_sink as csv_files
+from epiframe.sources.panel import names_key
 
 CLEAN_CSV_COLUMNS = ["location", "date", "new_cases", "people_vaccinated", "population"]
 # Dataset name of each report table and the column its total sums.
@@ -26,14 +29,17 @@ SUMMARY_SCHEMA = "table_name string, rows bigint, total double"
 RUN_SCHEMA = "item string, kind string, rows bigint, passed boolean"
 
 
-def default_root(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/{name}"
+def default_root(spark: SparkSession, job: str, tables_dir: str, names=None) -> str:
+    """A folder of its own for each job, folder of tables and set of names."""
+    made_from = hashlib.sha1(f"{tables_dir.rstrip('/')}|{names_key(names)}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/reports/{job}-{made_from}"
 
 
 def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None, allowed=panel_jobs.DEFAULT) -> DataFrame:
     """Writes the clean table as CSV with a header and returns its rows read back as text."""
-    target = out_dir or default_root(spark, "clean_csv")
-    csv_files.write_csv(panel_jobs.clean_panel(spark, tables_dir, allowed), target)
+    names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
+    target = out_dir or default_root(spark, "clean_csv", tables_dir, names)
+    csv_files.write_csv(panel_jobs.clean_panel(spark, tables_dir, names), target)
     return csv_files.read_csv_text(spark, target, CLEAN_CSV_COLUMNS)
 
 
@@ -77,8 +83,9 @@ def bundle_summary(stored: dict[str, DataFrame]) -> DataFrame:
 
 def report_bundle(spark: SparkSession, tables_dir: str, out_root: str | None = None, allowed=panel_jobs.DEFAULT) -> DataFrame:
     """Writes clean, incidence_7d and growth_factor_7d under one root; one summary row per dataset."""
-    root = out_root or default_root(spark, "report")
-    stored = write_report(panel_jobs.clean_panel(spark, tables_dir, allowed), root)
+    names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
+    root = out_root or default_root(spark, "report_bundle", tables_dir, names)
+    stored = write_report(panel_jobs.clean_panel(spark, tables_dir, names), root)
     return bundle_summary(stored)
 
 
@@ -96,9 +103,9 @@ def full_report_run(
     and every figure read back from storage, so a run started again after a
     stop ends with the same report and rows as one uninterrupted run.
     """
-    root = out_root or default_root(spark, "report")
     raw = panel_jobs.raw_panel(spark, tables_dir)
     names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
+    root = out_root or default_root(spark, "full_report_run", tables_dir, names)
 
     # One pass over the raw rows gives both the rows checked and every rule's count.
     totals = quality.rule_totals(quality.key_rule_counts(raw, as_of)).first()
@@ -117,6 +124,22 @@ def full_report_run(
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def profile_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Profiles the raw panel and returns the profile: type, null count and null share of every data column.
+
+    Writes ``profile``, ``preview`` (the first five rows by arrival) and
+    ``date_range`` as CSV with a header under one root, replacing earlier
+    ones; the returned profile is read back from there.
+    """
+    root = out_root or default_root(spark, "profile", tables_dir)
+    profile = panel_jobs.null_profile(spark, tables_dir)
+    csv_files.write_csv(profile, f"{root}/profile")
+    csv_files.write_csv(panel_jobs.head_rows(spark, tables_dir), f"{root}/preview")
+    csv_files.write_csv(panel_jobs.date_range(spark, tables_dir), f"{root}/date_range")
+    back = csv_files.read_csv_text(spark, f"{root}/profile", profile.columns)
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in profile.schema])
+
+
 def _rows_passed(check: DataFrame) -> tuple[int, bool]:
     r = check.first()
     return r.total_rows, r.passed

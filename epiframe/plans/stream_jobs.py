@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import arrivals
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
-from epiframe.sources.panel import table_path
+from epiframe.sources.panel import names_key, table_path
 from epiframe.streaming import panel_stream
 
 
@@ -28,8 +28,7 @@ def stream_root(spark: SparkSession, job: str, source: str, key: str = "") -> st
 def _panel(spark: SparkSession, tables_dir: str, allowed, root: str | None, files_per_trigger: int) -> str:
     source = table_path(tables_dir, "country_days")
     names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
-    key = repr(sorted(names)) if isinstance(names, list) else repr(names is None)
-    root = root or stream_root(spark, "panel", source, key)
+    root = root or stream_root(spark, "panel", source, names_key(names))
     panel_stream.maintain_panel(spark, source, root, names, files_per_trigger)
     return root
 
@@ -54,8 +53,8 @@ def stream_growth_factor_7d(spark: SparkSession, tables_dir: str, allowed=panel_
 def stream_input_rule_counts(spark: SparkSession, tables_dir: str, as_of: str | None = None, root: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """The five input rules over the streamed raw rows, with ``as_of`` fixed for the whole stream."""
     source = table_path(tables_dir, "country_days")
-    day = panel_stream.fixed_day(as_of)
-    root = root or stream_root(spark, "input_rules", source, day)
+    root = root or stream_root(spark, "input_rules", source, as_of or "")
+    day = panel_stream.fixed_day(spark, root, as_of)
     panel_stream.maintain_rule_counts(spark, source, root, day, files_per_trigger)
     return panel_stream.stored_rule_summary(spark, root)
 

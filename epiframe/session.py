@@ -10,7 +10,6 @@ between executors.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,21 +44,15 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set up if a local run lacks one."""
+    """The shared folder, the same in every session with the same setting; a new one if a local run has no setting."""
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="epiframe-"))
     return sc.getCheckpointDir().rstrip("/")
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job under the shared folder, unique to this call."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

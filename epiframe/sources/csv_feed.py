@@ -38,10 +38,10 @@ MISSING_TOKENS = (
 
 TEXT_FIELDS = ("country", "date", "code", "continent")
 
-# One CSV field after the start of the line or a comma: a double-quoted run in
+# One CSV field after a comma: a double-quoted run in
 # which "" stands for a quote (an unclosed quote runs to the end of the line),
 # or an unquoted run up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"?|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]|"")*+"?|[^,]*+)'
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 QUARANTINE_REASONS = ("field_count", "bad_date", "bad_number")
@@ -67,7 +67,7 @@ def split_fields(text: Column) -> Column:
     A line without a double quote is split on its commas directly; only
     lines with quotes take the slower field pattern.
     """
-    quoted = F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), unquote)
     return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(quoted)
 
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "nullValue": ""}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -23,8 +26,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """CSV files under ``path`` read back with every column as text, in ``columns`` order."""
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
+    """CSV files under ``path`` read back with every column as text, in ``columns`` order.
+
+    Fields that hold line breaks need ``multi_line``, which keeps Spark from
+    splitting files.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    df = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema).csv(path)
     return df.select(*[F.col(f"`{c}`") for c in columns])

@@ -9,6 +9,7 @@ turned into NULL.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +55,6 @@ NUMERIC_COLUMNS = [*FIGURE_COLUMNS, *STATIC_COLUMNS]
 ARRIVAL_COLUMNS = ["seq", "fetched_at"]
 
 DEFAULT_WATCH_LIST = "pair_default"
-# Largest watch list applied as a literal IN filter instead of a join.
-MAX_LITERAL_NAMES = 10_000
 
 
 def normalize_nan(df: DataFrame) -> DataFrame:
@@ -91,39 +90,17 @@ def watch_list_names(watch_lists: DataFrame, list_name: str = DEFAULT_WATCH_LIST
     )
 
 
-def names_or_frame(names: DataFrame, max_literal: int = MAX_LITERAL_NAMES) -> list[str] | DataFrame:
-    """Distinct non-NULL names of a one-column DataFrame, as a Python list when short.
-
-    A short list becomes a literal ``IN`` filter that reaches the Parquet scan
-    and skips row groups.  At most ``max_literal + 1`` names are fetched to
-    decide; a longer list stays a DataFrame and is applied as a left-semi
-    join, which the planner broadcasts or shuffles by its measured size.
-    """
-    first = names.columns[0]
-    distinct = names.where(F.col(first).isNotNull()).distinct()
-    head = [r[0] for r in distinct.limit(max_literal + 1).collect()]
-    if len(head) <= max_literal:
-        return sorted(head)
-    return distinct
-
-
-def allowed_names(watch_lists: DataFrame, list_name: str = DEFAULT_WATCH_LIST, max_literal: int = MAX_LITERAL_NAMES) -> list[str] | DataFrame:
-    """The names of one watch list, as a list when short and as a DataFrame otherwise."""
-    return names_or_frame(watch_list_names(watch_lists, list_name), max_literal)
-
-
-def names_frame(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """A literal list of names as a one-column ``name`` DataFrame."""
-    return spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
+def names_key(allowed: Iterable[str] | DataFrame | None) -> str:
+    """A short text that differs between different sets of allowed names, for naming what is stored for them."""
+    if allowed is None:
+        return "all"
+    if not isinstance(allowed, DataFrame):
+        return hashlib.sha1(repr(sorted(set(allowed))).encode()).hexdigest()
+    name = F.col(allowed.columns[0])
+    names = allowed.select(name.alias("name")).where(name.isNotNull()).distinct()
+    sums = [F.sum(F.xxhash64("name", F.lit(i)).cast("decimal(20,0)")) for i in range(2)]
+    return "-".join(str(x) for x in names.agg(F.count("*"), *sums).first())
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
-def load_panel_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw panel and the watch lists from a folder of Parquet tables."""
-    return (
-        read_raw_panel(spark, table_path(tables_dir, "country_days")),
-        read_watch_lists(spark, table_path(tables_dir, "watch_lists")),
-    )

@@ -18,7 +18,6 @@ rolling windows follow row order, not event time.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from epiframe.functions.expressions import parse_date_strict
 from epiframe.operators import arrivals, metrics, quality
 from epiframe.operators.clean import CLEAN_COLUMNS, KEYS, REQUIRED, drop_null_rows, filter_entities
 from epiframe.sources import csv_feed
-from epiframe.sources.panel import MAX_LITERAL_NAMES, names_or_frame, normalize_nan
+from epiframe.sources.panel import normalize_nan
 from epiframe.streaming import changelog
 
 CLEAN_SCHEMA = (
@@ -118,27 +117,21 @@ def as_clean_rows(firsts: DataFrame) -> DataFrame:
     )
 
 
-def recompute_metrics(clean_root: str, changed: DataFrame, max_literal: int = MAX_LITERAL_NAMES) -> DataFrame:
+def recompute_metrics(clean_root: str, changed: DataFrame) -> DataFrame:
     """Metric rows whose windows may have changed: per changed location, from its earliest changed date on.
 
     A row at date d enters the windows of the rows after it, so every row of
     its location dated d or later is recomputed; a changed row with a NULL
     date sorts first and makes the whole series change.  Only the changed
-    locations' series are read back from the clean log: as a literal ``IN``
-    filter that reaches the Parquet scans of the snapshot and the batch
-    folders when the batch touches few locations, and as a left-semi join
-    otherwise.
+    locations' series are read back from the clean log, by a left-semi join
+    that the planner broadcasts or shuffles by its measured size.
     """
     spark = changed.sparkSession
     since = changed.groupBy("location").agg(
         F.min("date").alias("__since"), F.count_if(F.col("date").isNull()).alias("__null_dates")
     )
     logged = changelog.read_all(spark, clean_root, CLEAN_SCHEMA)
-    touched = names_or_frame(since.select("location"), max_literal)
-    if isinstance(touched, DataFrame):
-        logged = logged.join(touched.withColumnRenamed(touched.columns[0], "location"), "location", "left_semi")
-    else:
-        logged = logged.where(F.col("location").isin(touched))
+    logged = logged.join(since.select("location"), "location", "left_semi")
     series = changelog.latest_of(logged, ["location", "date"], CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
     growth = metrics.growth_factor_7d(series).withColumn(
         "incidence_7d", metrics.rolling_mean(metrics.rate_per_population("new_cases", "population"))
@@ -187,9 +180,23 @@ def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
 # --- input rules, repeated keys and arrival lags ----------------------------------
 
 
-def fixed_day(as_of: str | None) -> str:
-    """The reference day of a stream: ``as_of``, or today's UTC date fixed when the stream starts."""
-    return as_of or dt.datetime.now(dt.timezone.utc).date().isoformat()
+def fixed_day(spark: SparkSession, root: str, as_of: str | None) -> str:
+    """The reference day of the stream under ``root``, stored when it first starts.
+
+    A later start without ``as_of`` keeps the stored day; one with another
+    day is refused, because its counts would mix two days.  A first start
+    without ``as_of`` takes today's date in the session's time zone.
+    """
+    path = f"{root}/reference_day"
+    if changelog.is_dir(spark, f"{path}"):
+        stored = spark.read.schema("as_of string").parquet(f"{path}").first()
+        if stored is not None:
+            if as_of not in (None, stored.as_of):
+                raise ValueError(f"the stream under {root} counts as of {stored.as_of}, not {as_of}")
+            return stored.as_of
+    today = spark.range(1).select(F.coalesce(F.lit(as_of), F.current_date().cast("string")).alias("as_of"))
+    today.write.mode("overwrite").parquet(f"{path}")
+    return spark.read.parquet(f"{path}").first().as_of
 
 
 def _log_process(target: str, schema: str, keys: list[str], snapshot_every: int = changelog.SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:

@@ -105,15 +105,14 @@ def test_side_by_side_equals_separate_metrics(spark):
     assert side == {k: (inc[k], gro[k]) for k in gro}
 
 
-def test_long_watch_lists_filter_by_semi_join(spark, data_root):
+def test_names_as_list_or_frame_keep_the_same_rows(spark, data_root):
     from epiframe.plans import panel_jobs
-    from epiframe.sources.panel import allowed_names
+    from epiframe.sources.panel import watch_list_names
 
     tables = str(data_root / "odd")
     lists = panel_jobs.watch_lists(spark, tables)
-    as_frame = allowed_names(lists, max_literal=1)
-    as_list = allowed_names(lists)
-    assert not isinstance(as_frame, list) and isinstance(as_list, list)
+    as_frame = watch_list_names(lists)
+    as_list = [r.name for r in as_frame.collect()]
     raw = panel_jobs.raw_panel(spark, tables)
     by_join = sorted(map(tuple, clean.clean_panel(raw, as_frame).collect()), key=str)
     by_list = sorted(map(tuple, clean.clean_panel(raw, as_list).collect()), key=str)

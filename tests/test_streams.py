@@ -103,7 +103,7 @@ def test_snapshots_keep_results_equal(spark, tables):
     same(metrics.drop("incidence_7d"), panel_jobs.growth_factor_7d(spark, str(src)))
 
 
-def test_changed_locations_as_list_or_join_give_the_same_metrics(spark, tmp_path):
+def test_metrics_are_recomputed_from_the_changed_day_on(spark, tmp_path):
     # Rows made up for the test: two logged batches, the second changing one
     # day of "A" and adding a NULL-date row of "B".
     from epiframe.streaming import changelog, panel_stream
@@ -123,9 +123,7 @@ def test_changed_locations_as_list_or_join_give_the_same_metrics(spark, tmp_path
     changelog.write_snapshot(spark, root, schema, ["location", "date"], 0)
     changelog.write_batch(rows(second), root, 1)
     changed = spark.read.schema(schema).parquet(f"{root}/batch_id=1")
-    as_list = panel_stream.recompute_metrics(root, changed)
-    as_join = panel_stream.recompute_metrics(root, changed, max_literal=0)
-    assert spark_rows(as_list) == spark_rows(as_join)
+    recomputed = panel_stream.recompute_metrics(root, changed)
     # "A" from its changed day on, and all of "B" because of its NULL date.
-    got = sorted((r.location, r.date is None) for r in as_list.collect())
+    got = sorted((r.location, r.date is None) for r in recomputed.collect())
     assert got.count(("A", False)) == 6 and got.count(("B", False)) == 9 and got.count(("B", True)) == 1
