@@ -1,21 +1,19 @@
 """Long passages that texts share with small differences, by chains of shared seeds.
 
-A seed is a run of five words; of every twelve runs in a row the one with
-the smallest hash is used, so any stretch of sixteen equal words gives both
-texts a common seed.  Each occurrence of a seed is matched with the seed's
+A seed is a run of five words; of every few runs in a row the one with the
+smallest hash is used.  Each occurrence of a seed is matched with the seed's
 first occurrence in the corpus, not with all others: a passage in thousands
 of texts makes as many matches as there are texts.
 
 Within a pair of texts, matches in the same order are chained at a cost that
 grows with the gaps between them.  A Fenwick tree holds the best chain so far
-for each place in the other text.  The chained stretches of both texts are
-then aligned word by word, and those with few differences are kept.
+for each place in the other text.  From each chain on, both texts are aligned
+word by word in both directions, past changed words, and the longest stretch
+with enough equal words is the passage.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -25,9 +23,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.tables import read, written
 
 SEED_WORDS = 5
-WINDOW = 12
-#: Words beyond a chain's ends that are read to find where the passage really ends.
-MARGIN = SEED_WORDS + WINDOW
+WINDOW = 5
 #: Cost of each word between two matches, in either text; a match earns its own words.
 GAP_COST = 0.05
 LAG = 100
@@ -43,7 +39,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and places of the chosen runs of words; none for shorter texts."""
     n = len(words) - SEED_WORDS + 1
     if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 2
     runs = np.zeros(n, np.uint64)
     for i in range(SEED_WORDS):
         runs = (runs ^ words[i : n + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -81,47 +77,84 @@ def chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]
     return out
 
 
-def edits(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Words to insert, delete or replace to turn one stretch into the other; ``most`` + 1 if more.
+def extended(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """Steps of an alignment from the start of both stretches to the end of one, or as far as ``most`` edits lead.
 
-    For each number of edits and each shift of one stretch against the other,
-    only the farthest word reached is kept; equal words are skipped at once.
-    Shifts that lie LAG words behind the best one are given up, so long
-    stretches with many edits take time in proportion to those.
+    Each step is a row: words taken from ``a``, words taken from ``b``, and
+    whether it is an edit.  For each number of edits and each shift of one
+    stretch against the other, only the farthest word reached is kept.  Shifts
+    that lie LAG words behind the best one
+    are given up, so long stretches take time in proportion to their edits.
     """
-    differing: dict[int, list[int]] = {}
+    a, b = a.tolist(), b.tolist()
+    ends = len(a), len(b)
 
     def reach(i: int, shift: int) -> int:
-        if shift not in differing:
-            low, high = max(0, -shift), min(len(a), len(b) - shift)
-            differing[shift] = (np.flatnonzero(a[low:high] != b[low + shift : high + shift]) + low).tolist() + [max(low, high)]
-        return differing[shift][min(bisect_left(differing[shift], i), len(differing[shift]) - 1)]
-
-    goal, farthest = len(b) - len(a), {0: reach(0, 0)}
-    for done in range(most + 1):
-        if farthest.get(goal, -1) >= len(a):
-            return done
-        following = {}
-        for shift in range(max(min(farthest) - 1, -len(a)), min(max(farthest) + 1, len(b)) + 1):
-            i = max(farthest.get(shift, -2) + 1, farthest.get(shift - 1, -2), farthest.get(shift + 1, -2) + 1)
-            i = min(i, len(a), len(b) - shift)
-            if i >= max(0, -shift):
-                following[shift] = reach(i, shift)
-        front = max(2 * i + shift for shift, i in following.items()) - LAG
-        farthest = {shift: i for shift, i in following.items() if 2 * i + shift >= front}
-    return most + 1
-
-
-def aligned(one: np.ndarray, other: np.ndarray, lead: tuple[int, int], tail: tuple[int, int], least_equal: float) -> tuple[int, int, float]:
-    """How far the passage reaches beyond the chain on the left and right, and its share of equal words."""
-    same = lambda a, b: int(np.argmin(np.append(a == b, False)))
-    n = min(lead)
-    left = same(one[lead[0] - n : lead[0]][::-1], other[lead[1] - n : lead[1]][::-1])
-    ends, n = (len(one) - tail[0], len(other) - tail[1]), min(tail)
-    right = same(one[ends[0] : ends[0] + n], other[ends[1] : ends[1] + n])
-    a, b = one[lead[0] - left : ends[0] + right], other[lead[1] - left : ends[1] + right]
-    size = max(len(a), len(b))
-    return left, right, 1 - edits(a, b, int((1 - least_equal) * size) + 1) / size
+        last = min(ends[0], ends[1] - shift)
+        while i < last and a[i] == b[i + shift]:
+            i += 1
+        return i
+
+    # By shift: the word reached, the word where its equal run began, and the shift before the edit.
+    turns = [{0: (reach(0, 0), 0, 0)}]
+    while True:
+        now = turns[-1]
+        shift = max(now, key=lambda s: 2 * now[s][0] + s)
+        ended = [s for s, (i, _, _) in now.items() if i == len(a) or i + s == len(b)]
+        if ended or len(turns) > most:
+            shift = max(ended or [shift], key=lambda s: 2 * now[s][0] + s)
+            break
+        front, following = 2 * now[shift][0] + shift - LAG, {}
+        for s, (i, _, _) in now.items():
+            if 2 * i + s >= front:
+                for to, at in ((s, i + 1), (s + 1, i), (s - 1, i + 1)):
+                    if to not in following or at > following[to][0]:
+                        following[to] = (at, s)
+        turns.append({s: (reach(i, s), i, before) for s, (i, before) in following.items()})
+    kinds, counts = [], []
+    for now in reversed(turns):
+        i, began, before = now[shift]
+        kinds += [(1, 1, 0), (int(shift <= before), int(shift >= before), 1)]
+        counts += [i - began, 1]
+        shift = before
+    return np.repeat(np.array(kinds[:-1])[::-1], counts[:-1][::-1], axis=0)
+
+
+def longest(steps: np.ndarray, least_equal: float) -> tuple[int, int]:
+    """The longest range of steps whose edits are at most the allowed share of the words of the longer side."""
+    best = (0, 0)
+    for side in (0, 1):
+        sums = np.append(0, np.cumsum((1 - least_equal) * steps[:, side] - steps[:, 2])).round(6)
+        starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+        end = int(np.argmax(np.arange(len(sums)) - starts))
+        best = max(best, (int(starts[end]), end), key=lambda r: r[1] - r[0])
+    return best
+
+
+def aligned(one: np.ndarray, other: np.ndarray, lead: tuple[int, int], min_words: int, least_equal: float) -> tuple[int, int, int, int, float]:
+    """Start and end of the passage in both stretches, counted from where its chain starts, and its share of equal words.
+
+    Changed words at its ends are left out unless the passage needs them to
+    have ``min_words`` words.  Stretches with too few words in common for any
+    passage are not aligned.
+    """
+    words, counts = np.unique(one, return_counts=True)
+    others, other_counts = np.unique(other, return_counts=True)
+    _, i, j = np.intersect1d(words, others, assume_unique=True, return_indices=True)
+    if np.minimum(counts[i], other_counts[j]).sum() < round(least_equal * min_words, 6):
+        return 0, 0, 0, 0, 0.0
+    most = lambda a, b: int((1 - least_equal) * (max(len(a), len(b)) + min_words))
+    before, after = (one[: lead[0]][::-1], other[: lead[1]][::-1]), (one[lead[0] :], other[lead[1] :])
+    left, right = extended(*before, most(*before)), extended(*after, most(*after))
+    steps = np.concatenate([left[::-1], right])
+    start, end = longest(steps, least_equal)
+    equal = np.flatnonzero(steps[start:end, 2] == 0) + start
+    if len(equal) and steps[equal[0] : equal[-1] + 1, 0].sum() >= min_words:
+        start, end = int(equal[0]), int(equal[-1]) + 1
+    places = np.concatenate([[[0, 0, 0]], np.cumsum(steps, axis=0)])
+    places -= places[len(left)]
+    (a, b, e), (c, d, f) = places[start].tolist(), places[end].tolist()
+    return a, c, b, d, 1 - (f - e) / max(c - a, d - b, 1)
 
 
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50, least_equal: float = 0.8) -> DataFrame:
@@ -130,7 +163,8 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     A passage has at least ``min_words`` words, of which ``least_equal`` are
     the same and in the same order.  Copies are matched with the first text
     that has a seed, so all texts with a passage are connected through the
-    rows.  Null, empty and short texts share nothing; rows without a key are
+    rows.  Two texts are compared where at least two of their seeds match in
+    order; a single run of five words is too common to tell.  Null, empty and short texts share nothing; rows without a key are
     left out.  Rows that repeat a key count as one text, read from either.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -142,17 +176,19 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     placed = written(texts.select("id", F.explode(seeded("text")).alias("s")).select("id", "s.*"), "seeds")
     first = placed.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where(F.col("last") != F.col("first.id"))
     matches = placed.join(first, "seed").where(F.col("id") != F.col("first.id"))
-    matches = matches.groupBy("id").agg(F.collect_list(F.struct(F.col("first.id").alias("other"), "at", F.col("first.at").alias("other_at"))).alias("matches"))
+    matches = matches.groupBy("id").agg(F.collect_list(F.struct(
+        F.col("first.id").alias("other"), "at", F.col("first.at").alias("other_at"),
+    )).alias("matches"))
 
     @F.pandas_udf("array<struct<other:long,start:int,end:int,other_start:int,other_end:int>>")
     def chained(column: pd.Series) -> pd.Series:
         def of(found) -> list[tuple]:
             rows = np.array([(m["other"], m["at"], m["other_at"]) for m in found], np.int64)
-            rows = rows[np.argsort(rows[:, 0], kind="stable")]
+            rows = np.unique(rows, axis=0)
             groups = np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1)
             found = [(int(g[0, 0]), *c) for g in groups for c in chains(g[:, 1], g[:, 2])]
             names = ("other", "start", "end", "other_start", "other_end")
-            return [dict(zip(names, c)) for c in found if min(c[2] - c[1], c[4] - c[3]) >= min_words - 2 * MARGIN]
+            return [dict(zip(names, c)) for c in found if c[2] - c[1] > SEED_WORDS]
 
         return column.map(of)
 
@@ -160,38 +196,38 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     wanted = linked.select("id", "start", "end").union(linked.select("other", "other_start", "other_end")).distinct()
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
 
-    @F.pandas_udf("array<struct<start:int,end:int,lead:int,tail:int,words:binary>>")
+    @F.pandas_udf("array<struct<start:int,end:int,lead:int,words:binary>>")
     def cut(column: pd.Series, stretches: pd.Series) -> pd.Series:
         def of(body, asked) -> list[dict]:
             words, out = word_hashes(body), []
             for s in asked:
-                a, b = max(0, s["start"] - MARGIN), min(len(words), s["end"] + MARGIN)
+                a, b = max(0, s["start"] - min_words), min(len(words), s["end"] + min_words)
                 if s["end"] <= len(words):
-                    out.append({"start": s["start"], "end": s["end"], "lead": s["start"] - a, "tail": b - s["end"], "words": words[a:b].tobytes()})
+                    out.append({"start": s["start"], "end": s["end"], "lead": s["start"] - a, "words": words[a:b].tobytes()})
             return out
 
         return pd.Series([of(b, a) for b, a in zip(column, stretches)])
 
     pieces = texts.join(wanted, "id").select("id", F.explode(cut("text", "wanted")).alias("p"))
-    pieces = written(pieces.groupBy("id", "p.start", "p.end").agg(F.min(F.struct("p.lead", "p.tail", "p.words")).alias("piece")), "stretches")
+    pieces = written(pieces.groupBy("id", "p.start", "p.end").agg(F.min(F.struct("p.lead", "p.words")).alias("piece")), "stretches")
     both = linked.join(pieces, ["id", "start", "end"]).join(pieces.toDF("other", "other_start", "other_end", "other_piece"), ["other", "other_start", "other_end"])
 
-    @F.pandas_udf("left int, right int, equal double")
+    @F.pandas_udf("start int, end int, other_start int, other_end int, equal double")
     def compared(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
         rows = [
-            aligned(np.frombuffer(a.words, np.uint32), np.frombuffer(b.words, np.uint32), (a.lead, b.lead), (a.tail, b.tail), least_equal)
+            aligned(np.frombuffer(a.words, np.uint32), np.frombuffer(b.words, np.uint32), (a.lead, b.lead), min_words, least_equal)
             for a, b in zip(one.itertuples(), other.itertuples())
         ]
-        return pd.DataFrame(rows, columns=["left", "right", "equal"])
+        return pd.DataFrame(rows, columns=["start", "end", "other_start", "other_end", "equal"])
 
     # The pairs are few bytes but much work, so they are dealt out by number.
     both = both.repartition(linked.count() // 200 + 1)
     result = both.withColumn("fit", compared("piece", "other_piece")).select(
-        F.col("id").alias(key), (F.col("start") - F.col("fit.left")).alias("start_word"), (F.col("end") + F.col("fit.right")).alias("end_word"),
-        F.col("other").alias(f"other_{key}"), (F.col("other_start") - F.col("fit.left")).alias("other_start_word"),
-        (F.col("other_end") + F.col("fit.right")).alias("other_end_word"), F.col("fit.equal").alias("equal"),
+        F.col("id").alias(key), (F.col("start") + F.col("fit.start")).alias("start_word"), (F.col("start") + F.col("fit.end")).alias("end_word"),
+        F.col("other").alias(f"other_{key}"), (F.col("other_start") + F.col("fit.other_start")).alias("other_start_word"),
+        (F.col("other_start") + F.col("fit.other_end")).alias("other_end_word"), F.col("fit.equal").alias("equal"),
     )
-    return result.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("equal") >= least_equal))
+    return result.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("equal") >= least_equal - 1e-9)).distinct()
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,6 +36,18 @@ def test_fuzzy_passages(spark):
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_short_passages_with_changes_near_their_ends(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(20):
+        passage = prose(rng, 55).split()
+        changed = passage[:4] + ["edited"] + passage[5:49] + ["edited"] + passage[50:]
+        texts += [f"{prose(rng, 40)} {' '.join(words)} {prose(rng, 40)}" for words in (passage, changed)]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in rows} == {(i + 1, i) for i in range(0, 40, 2)}
+    assert all(r.start_word <= 40 and r.end_word >= 95 for r in rows)
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(8)
     items = [prose(rng, 30, "second") for _ in range(20)] + [None, "", "too short"]
