@@ -3,7 +3,9 @@
 A seed is a run of five words; of every few runs in a row the one with the
 smallest hash is used.  Each occurrence of a seed is matched with the seed's
 first occurrence in the corpus, not with all others: a passage in thousands
-of texts makes as many matches as there are texts.
+of texts makes as many matches as there are texts.  Pairs of seeds that lie
+some thirty words apart are matched in the same way.  So texts with a whole
+passage meet even where each of its lines occurs earlier on its own.
 
 Within a pair of texts, matches in the same order are chained at a cost that
 grows with the gaps between them.  A Fenwick tree holds the best chain so far
@@ -24,6 +26,9 @@ from epiframe.llm.tables import read, written
 
 SEED_WORDS = 5
 WINDOW = 5
+#: Of so many runs in a row one is paired with a run that starts PAIR_GAP to PAIR_GAP + PAIR_WINDOW - 1 words later.
+PAIR_WINDOW = 11
+PAIR_GAP = 25
 #: Cost of each word between two matches, in either text; a match earns its own words.
 GAP_COST = 0.05
 LAG = 100
@@ -35,18 +40,26 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the chosen runs of words; none for shorter texts."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first and last places of the chosen runs of words and pairs of runs; none for shorter texts."""
     n = len(words) - SEED_WORDS + 1
     if n < 1:
-        return (np.empty(0, np.int64),) * 2
+        return (np.empty(0, np.int64),) * 3
     runs = np.zeros(n, np.uint64)
     for i in range(SEED_WORDS):
         runs = (runs ^ words[i : n + i]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(31)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, n))
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return runs[places].view(np.int64), places
+
+    def smallest(window: int) -> np.ndarray:
+        windows = np.lib.stride_tricks.sliding_window_view(runs, min(window, n))
+        return windows.argmin(axis=1) + np.arange(len(windows))
+
+    places, far = np.unique(smallest(WINDOW)), smallest(PAIR_WINDOW)
+    first = np.unique(far)
+    first = first[first + PAIR_GAP < len(far)]
+    second = far[first + PAIR_GAP]
+    pairs = (runs[first] * np.uint64(0xD6E8FEB86659FD93)) ^ runs[second]
+    return np.append(runs[places], pairs).view(np.int64), np.append(places, first), np.append(places, second)
 
 
 def chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -169,22 +182,22 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
 
-    @F.pandas_udf("array<struct<seed:long,at:int>>")
+    @F.pandas_udf("array<struct<seed:long,at:int,to:int>>")
     def seeded(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: [{"seed": s, "at": p} for s, p in zip(*(x.tolist() for x in seeds(word_hashes(t))))], na_action=None)
+        return column.map(lambda t: [{"seed": s, "at": p, "to": q} for s, p, q in zip(*(x.tolist() for x in seeds(word_hashes(t))))], na_action=None)
 
     placed = written(texts.select("id", F.explode(seeded("text")).alias("s")).select("id", "s.*"), "seeds")
-    first = placed.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where(F.col("last") != F.col("first.id"))
+    first = placed.groupBy("seed").agg(F.min(F.struct("id", "at", "to")).alias("first"), F.max("id").alias("last")).where(F.col("last") != F.col("first.id"))
     matches = placed.join(first, "seed").where(F.col("id") != F.col("first.id"))
     matches = matches.groupBy("id").agg(F.collect_list(F.struct(
-        F.col("first.id").alias("other"), "at", F.col("first.at").alias("other_at"),
+        F.col("first.id").alias("other"), "at", F.col("first.at").alias("other_at"), "to", F.col("first.to").alias("other_to"),
     )).alias("matches"))
 
     @F.pandas_udf("array<struct<other:long,start:int,end:int,other_start:int,other_end:int>>")
     def chained(column: pd.Series) -> pd.Series:
         def of(found) -> list[tuple]:
-            rows = np.array([(m["other"], m["at"], m["other_at"]) for m in found], np.int64)
-            rows = np.unique(rows, axis=0)
+            rows = np.array([(m["other"], m["at"], m["other_at"], m["to"], m["other_to"]) for m in found], np.int64)
+            rows = np.unique(np.concatenate([rows[:, :3], rows[:, [0, 3, 4]]]), axis=0)
             groups = np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1)
             found = [(int(g[0, 0]), *c) for g in groups for c in chains(g[:, 1], g[:, 2])]
             names = ("other", "start", "end", "other_start", "other_end")

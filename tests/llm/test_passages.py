@@ -48,6 +48,15 @@ def test_short_passages_with_changes_near_their_ends(spark):
     assert all(r.start_word <= 40 and r.end_word >= 95 for r in rows)
 
 
+def test_passage_whose_halves_occur_earlier(spark):
+    rng = random.Random(13)
+    passage = prose(rng, 76).split()
+    parts = [passage[:38], passage[38:], passage, passage]
+    texts = [f"{prose(rng, 60)} {' '.join(words)} {prose(rng, 60)}" for words in parts]
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert (3, 2) in {(r.doc_id, r.other_doc_id) for r in rows}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(8)
     items = [prose(rng, 30, "second") for _ in range(20)] + [None, "", "too short"]
