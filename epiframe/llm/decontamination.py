@@ -3,8 +3,8 @@
 A fixed mask picks some of the words at a position and ignores the others,
 so a seed still matches where an ignored word was replaced.  Seeds of the
 benchmark and of all training texts are joined.  Around each hit the two
-texts are laid over each other word by word, and the best stretch counts as
-a leak if it is long enough and few enough of its words differ.
+texts are laid over each other word by word, and the longest stretch of which
+few enough words differ counts as a leak if it is long enough.
 
 Everything is built from DataFrame functions.
 """
@@ -38,22 +38,27 @@ def seeds(rows: DataFrame, key: str) -> DataFrame:
     return placed.select(key, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def best_stretch(same: Column) -> Column:
-    """(start, end, score) of the stretch of a boolean array with the highest score."""
-    start = F.struct(*[F.lit(0).alias(n) for n in ("at", "from", "now", "start", "end", "score")])
+def longest_stretch(same: Column) -> Column:
+    """(start, end) of the longest stretch of a boolean array that pays, so with at least 80 % true values.
+
+    A stretch pays if the running sum at its end is not below that at its
+    start.  ``firsts`` holds, for each loss from 0 on, the first place where
+    the running sum is that low.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("sum"), F.array(F.lit(0)).alias("firsts"), F.lit(0).alias("start"), F.lit(0).alias("end"))
 
     def step(state: Column, equal: Column) -> Column:
-        now = F.greatest(state["now"], F.lit(0)) + F.when(equal, 1).otherwise(-MISMATCH_COST)
-        begin = F.when(state["now"] > 0, state["from"]).otherwise(state["at"])
-        better = now > state["score"]
+        at, total = state["at"] + 1, state["sum"] + F.when(equal, 1).otherwise(-MISMATCH_COST)
+        lower = -total - F.size(state["firsts"]) + 1
+        begin = F.when(total >= 0, 0).when(lower > 0, at).otherwise(F.get(state["firsts"], -total))
+        longer = at - begin > state["end"] - state["start"]
         return F.struct(
-            (state["at"] + 1).alias("at"), begin.alias("from"), now.alias("now"),
-            F.when(better, begin).otherwise(state["start"]).alias("start"),
-            F.when(better, state["at"] + 1).otherwise(state["end"]).alias("end"),
-            F.greatest(now, state["score"]).alias("score"),
+            at.alias("at"), total.alias("sum"),
+            F.when(lower > 0, F.concat(state["firsts"], F.array_repeat(at, lower))).otherwise(state["firsts"]).alias("firsts"),
+            F.when(longer, begin).otherwise(state["start"]).alias("start"), F.when(longer, at).otherwise(state["end"]).alias("end"),
         )
 
-    return F.aggregate(same, start, step)
+    return F.aggregate(same, start, step, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
 def leaks(
@@ -80,10 +85,10 @@ def leaks(
     first, item_first = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.greatest(F.least(F.size("words") - first, F.size("item_words") - item_first), F.lit(0))
     same = F.zip_with(F.slice("words", first + 1, length), F.slice("item_words", item_first + 1, length), lambda a, b: a == b)
-    laid = laid.select("id", "item", first.alias("first"), F.size("item_words").alias("item_size"), best_stretch(same).alias("best"))
+    laid = laid.select("id", "item", first.alias("first"), F.size("item_words").alias("item_size"), same.alias("same"), longest_stretch(same).alias("best"))
     size = F.col("best.end") - F.col("best.start")
     laid = laid.withColumn("n_words", size).where(F.col("n_words") >= F.least(F.lit(min_words), F.col("item_size")))
-    equal = ((F.col("best.score") + MISMATCH_COST * F.col("n_words")) / (1 + MISMATCH_COST)).cast("int")
+    equal = F.size(F.filter(F.slice("same", F.col("best.start") + 1, F.col("n_words")), lambda x: x))
     passage = F.struct("n_words", equal.alias("n_equal"), (F.col("first") + F.col("best.start")).alias("start_word"))
     longest = laid.groupBy("id", "item").agg(F.max(passage).alias("p"))
     return longest.select(F.col("id").alias(key), F.col("item").alias(item_key), "p.start_word", "p.n_words", "p.n_equal")

@@ -77,3 +77,16 @@ def test_benchmark_leaks(spark):
         assert {(r.doc_id, r.item_id) for r in rows} == expected
         assert all(r.n_words >= 13 and r.n_equal >= 0.8 * r.n_words for r in rows)
     assert leaks(docs.limit(0), benchmark).count() == leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_leaks_with_changes_near_their_ends(spark):
+    rng = random.Random(9)
+    items, texts = [prose(rng, n, "second") for n in (15, 20, 25)], []
+    for item, changed in zip(items, ([2], [2, 17], [3, 8, 19, 22])):
+        words = item.split()
+        for at in changed:
+            words[at] = "edited"
+        texts.append(f"{prose(rng, 30)} {' '.join(words)} {prose(rng, 30)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.n_words, r.n_equal) for r in rows} == {(0, 0, 30, 15, 14), (1, 1, 30, 20, 18), (2, 2, 30, 25, 21)}
