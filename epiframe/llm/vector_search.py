@@ -175,8 +175,11 @@ def nearest(
             graph = Graph(unit.astype(np.float32), [np.frombuffer(x, np.int32).reshape(len(tops), -1) for x in shard.links], tops, shard.start)
             for query, v in zip(block["query_id"], block["v"]):
                 exact = _unit(np.asarray(v, np.float64))
-                places = [n for _, n in graph.search(exact.astype(np.float32), width)[: 2 * k + 2]]
-                found = [(-float(c), int(i)) for c, n in zip((unit[places] * exact).sum(axis=1), places) for i in shard.ids[n] if i != query]
+                places = np.array([n for _, n in graph.search(exact.astype(np.float32), width)])
+                cosines = (unit[places] * exact).sum(axis=1)
+                # One of the nearest may be the query itself; all that tie with the last are kept.
+                near = np.flatnonzero(cosines >= np.sort(cosines)[-min(k + 1, len(cosines))])
+                found = [(-float(cosines[n]), int(i)) for n in near for i in shard.ids[places[n]] if i != query]
                 out += [(query, i, -c) for c, i in heapq.nsmallest(k, found)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 

@@ -34,6 +34,13 @@ def test_recall_and_exact_scores(spark, shard_rows):
     assert {r.query_id for r in found} == set(range(0, len(vectors), 50))
 
 
+def test_scaled_copies_rank_by_key(spark):
+    rows = [(i, [float(2**i), 0.0]) for i in range(40)] + [(i, [1.0, float(i)]) for i in range(40, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, table.where("vec_id = 30")).collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == [0, 1, 2, 3, 4]
+
+
 def test_few_or_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     rows = nearest(table, table.where("vec_id = 0")).collect()
