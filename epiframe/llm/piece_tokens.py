@@ -29,27 +29,29 @@ from sentencepiece import SentencePieceProcessor
 from epiframe.llm.tables import read
 
 SPACE = "▁"
-WORDS_KEPT = 1 << 18
+WORDS_KEPT = 1 << 19
 LONGEST_KEPT = 64
 
 
-def joined_symbols(word: str, scores: dict[str, float]) -> list[str]:
-    """The word's symbols after joining pairs by falling score, leftmost first."""
-    symbols, end = list(word), len(word)
+def joined_symbols(word: str, ranks: dict[str, int]) -> list[str]:
+    """The word's symbols after joining adjacent ones that form a piece: the piece of least rank first, leftmost of equals."""
+    symbols, end, rank_of = list(word), len(word), ranks.get
     after, before = list(range(1, end + 1)), list(range(-1, end))
-    agenda = [(-scores[pair], at, pair) for at, pair in enumerate(map(add, symbols, symbols[1:])) if pair in scores]
+    # An entry is one number, ordered by rank and then by place.
+    agenda = [rank * end + at for at, rank in enumerate(map(rank_of, map(add, word, word[1:]))) if rank is not None]
     heapify(agenda)
     while agenda:
-        _, left, piece = heappop(agenda)
+        rank, left = divmod(heappop(agenda), end)
         right = after[left]
-        if not symbols[left] or right == end or symbols[left] + symbols[right] != piece:
+        if right == end or not (own := symbols[left]) or rank_of(piece := own + symbols[right]) != rank:
             continue  # one of the two has been joined to another symbol since
         symbols[left], symbols[right] = piece, ""
         after[left] = following = after[right]
         before[following] = left
-        for at, other in ((before[left], left), (left, following)):
-            if at >= 0 and other < end and (pair := symbols[at] + symbols[other]) in scores:
-                heappush(agenda, (-scores[pair], at, pair))
+        if following < end and (rank := rank_of(piece + symbols[following])) is not None:
+            heappush(agenda, rank * end + left)
+        if left and (rank := rank_of(symbols[before[left]] + piece)) is not None:
+            heappush(agenda, rank * end + before[left])
     return [s for s in symbols if s]
 
 
@@ -65,6 +67,8 @@ class PieceCoder:
         if len(single_bytes) < 256 or any(map(library.is_unused, ids)):
             raise ValueError("the vocabulary needs a piece for every byte and no unused pieces")
         scores = {piece: library.get_score(i) for piece, i in plain.items()}
+        places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        ranks = {piece: places[score] for piece, score in scores.items()}
         self.written = [bytes([int(pieces[i][1:-1], 16)]) if library.is_byte(i) else pieces[i].replace(SPACE, " ").encode() if pieces[i] in plain else b"" for i in ids]
         self.starts_with_space = library.normalize("x") == SPACE + "x"
         across = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in plain)
@@ -72,7 +76,7 @@ class PieceCoder:
 
         def encode_word(word: str) -> tuple[int, ...]:
             found = []
-            for symbol in joined_symbols(word, scores):
+            for symbol in joined_symbols(word, ranks):
                 known = plain.get(symbol)
                 found += [single_bytes[b] for b in symbol.encode()] if known is None else [known]
             return tuple(found)

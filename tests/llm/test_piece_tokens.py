@@ -33,10 +33,12 @@ def test_equals_the_library(model):
         assert coder.decode(ids) == library.decode(ids), text[:80]
 
 
-def test_best_score_then_leftmost():
-    assert joined_symbols("aaa", {"aa": -1.0}) == ["aa", "a"]
-    assert joined_symbols("abc", {"ab": -2.0, "bc": -1.0}) == ["a", "bc"]
-    assert joined_symbols("abc", {"ab": -2.0, "bc": -1.0, "abc": -3.0}) == ["abc"]
+def test_least_rank_then_leftmost():
+    assert joined_symbols("aaa", {"aa": 1}) == ["aa", "a"]
+    assert joined_symbols("abc", {"ab": 2, "bc": 1}) == ["a", "bc"]
+    assert joined_symbols("abc", {"ab": 2, "bc": 1, "abc": 3}) == ["abc"]
+    assert joined_symbols("abab", {"ab": 1, "ba": 1}) == ["ab", "ab"]
+    assert joined_symbols("", {}) == []
 
 
 def test_rows(spark, model):
