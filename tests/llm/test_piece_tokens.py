@@ -27,9 +27,9 @@ def odd_texts() -> list[str]:
 
 def test_equals_the_library(model):
     library, coder = SentencePieceProcessor(model_proto=model), PieceCoder(model)
-    for text in odd_texts():
-        ids = coder.encode(text)
-        assert ids == library.encode(text), text[:80]
+    texts = odd_texts()
+    for text, (ids, agrees) in zip(texts, coder.encode(texts), strict=True):
+        assert agrees and ids == library.encode(text), text[:80]
         assert coder.decode(ids) == library.decode(ids), text[:80]
 
 
