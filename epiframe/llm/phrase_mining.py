@@ -132,10 +132,10 @@ def locally_frequent(blocks: DataFrame, support: int) -> np.ndarray:
         slots = found.select(F.posexplode(keys).alias("table", "key")).select("table", F.shiftrightunsigned("key", SLOT_SHIFT).alias("slot"))
         bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
         # At most one row for each 64 bits of the two tables.
-        marks = slots.groupBy("table", F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        marks = slots.groupBy("table", F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        number_of, at, bits = (marks[name].to_numpy() for name in ("table", "at", "bits"))
         for number, table in enumerate((by_shard, union)):
-            own = marks[marks["table"] == number]
-            table[own["at"].to_numpy(np.int64)] |= own["bits"].to_numpy(np.int64).view(np.uint64)
+            table[at[number_of == number]] |= bits[number_of == number].view(np.uint64)
     return union
 
 
