@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from epiframe.llm.tables import read, written
+from epiframe.llm.tables import read, rows_per_batch, written
 
 SHARDS = 16
 LONGEST = 5
+BLOCKS_AT_ONCE = 4
 BITS = 1 << 27
 SLOT_SHIFT = 64 - 27
 #: Tells the same phrase apart in different shards.
@@ -127,7 +128,8 @@ def locally_frequent(blocks: DataFrame, support: int) -> np.ndarray:
     salts = F.array(*[F.lit(int(s)) for s in SALTS.view(np.int64)])
     by_shard, union = np.zeros(BITS // 64, np.uint64), np.zeros(BITS // 64, np.uint64)
     for size in range(1, LONGEST + 1):
-        found = shard_counts(blocks, size, by_shard).where(F.col("n") >= least[F.col("shard")])
+        with rows_per_batch(blocks.sparkSession, BLOCKS_AT_ONCE):
+            found = written(shard_counts(blocks, size, by_shard).where(F.col("n") >= least[F.col("shard")]), "shard-phrases")
         keys = F.array(F.col("phrase").bitwiseXOR(salts[F.col("shard")]), F.col("phrase"))
         slots = found.select(F.posexplode(keys).alias("table", "key")).select("table", F.shiftrightunsigned("key", SLOT_SHIFT).alias("slot"))
         bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
@@ -139,9 +141,9 @@ def locally_frequent(blocks: DataFrame, support: int) -> np.ndarray:
     return union
 
 
-def frequent_phrases(blocks: DataFrame, support: int) -> DataFrame:
-    """(group, size, phrase, n) of all phrases of one to five words with at least ``support`` occurrences in their group."""
-    table = blocks.sparkSession.sparkContext.broadcast(locally_frequent(blocks, support))
+def frequent_phrases(blocks: DataFrame, support: int, candidates: np.ndarray) -> DataFrame:
+    """(group, size, phrase, n) of the candidates with at least ``support`` occurrences in their group."""
+    table = blocks.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,7 +180,9 @@ def collocations(
     ``und``; null texts have no words; repeated rows count each time.
     """
     blocks = written(word_blocks(docs, text, group, block_words), "word-blocks")
-    known = written(frequent_phrases(blocks, support), "frequent-phrases")
+    union = locally_frequent(blocks, support)
+    with rows_per_batch(docs.sparkSession, BLOCKS_AT_ONCE):
+        known = written(frequent_phrases(blocks, support, union), "frequent-phrases")
     totals = blocks.groupBy("group").agg(F.sum("n_words").alias("words"))
     phrases = known.where("size > 1").withColumn("parts", F.split("phrase", " "))
     part = lambda start, length: F.array_join(F.slice("parts", start, length), " ")
