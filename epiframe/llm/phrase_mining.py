@@ -29,11 +29,13 @@ from epiframe.llm.tables import read, rows_per_batch, written
 
 SHARDS = 16
 LONGEST = 5
-BLOCKS_AT_ONCE = 4
+BLOCKS_AT_ONCE = 1
 BITS = 1 << 27
 SLOT_SHIFT = 64 - 27
 #: Tells the same phrase apart in different shards.
 SALTS = np.array([xxhash.xxh64_intdigest(f"shard {s}") for s in range(SHARDS)], np.uint64)
+#: Shards count phrases by the first 40 bits of their numbers.  That halves what is sent, and can only add candidates.
+SHORTENED = np.uint64(0xFFFFFFFFFF000000)
 #: Ends of a piece of text become full stops, which no word holds; tabs become spaces.
 MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
 
@@ -52,7 +54,7 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def word_blocks(docs: DataFrame, text: str, group: str, block_words: int) -> DataFrame:
-    """Rows of about ``block_words`` words of one group: its distinct words, and the number of each word in order."""
+    """Rows of at most about ``block_words`` words of one group: its distinct words, and the number of each word in order."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, tuple[Numbering, list[np.ndarray]]] = {}
@@ -114,7 +116,7 @@ def shard_counts(blocks: DataFrame, size: int, frequent: np.ndarray) -> DataFram
                     places = np.flatnonzero(held)
                     held[places] = marked(table.value, phrases[places] ^ SALTS[row.shard])
                     held, phrases = held[:-1] & held[1:], longer(phrases[:-1], words[known:])
-                found, counts = np.unique(phrases[held], return_counts=True)
+                found, counts = np.unique(phrases[held] & SHORTENED, return_counts=True)
                 yield pd.DataFrame({"phrase": found.view(np.int64), "shard": row.shard, "n": counts})
 
     return blocks.mapInPandas(count, "phrase long, shard int, n long").groupBy("phrase", "shard").agg(F.sum("n").alias("n"))
@@ -166,7 +168,7 @@ def frequent_phrases(blocks: DataFrame, support: int, candidates: np.ndarray) ->
 
 
 def collocations(
-    docs: DataFrame, text: str = "text", group: str = "lang", support: int = 100, most: int = 2000, block_words: int = 500_000,
+    docs: DataFrame, text: str = "text", group: str = "lang", support: int = 100, most: int = 2000, block_words: int = 1_000_000,
 ) -> DataFrame:
     """The ``most`` best phrases of two to five words in each group.
 
