@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import parse_date_strict
+from epiframe.functions.expressions import any_null, nan_to_null, parse_date_strict
 
 KEYS = ("country", "date")
 REQUIRED = ("new_cases", "people_vaccinated")
@@ -69,6 +69,7 @@ def clean_panel(
     allowed: Allowed,
     required: Sequence[str] = REQUIRED,
     keep_seq: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The clean five-column table.
 
@@ -79,6 +80,7 @@ def clean_panel(
     the same rows while shuffling fewer.  ``location`` is the entity, ``date``
     the text parsed strictly as yyyy-MM-dd (unreadable text fails the job).
     Negative cases, zero or NULL population and future dates are kept.
+    ``extra`` names further columns of the kept raw rows to add.
     """
     df = drop_null_rows(raw, required)
     df = filter_entities(df, "country", allowed)
@@ -92,7 +94,34 @@ def clean_panel(
     ]
     if keep_seq:
         cols.append(F.col("seq"))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
+
+
+def clean_step_audit(raw: DataFrame, allowed: Allowed, required: Sequence[str] = REQUIRED) -> DataFrame:
+    """For every raw row, the cleaning step that removed it, or ``kept``.
+
+    ``outcome`` is the first that applies: ``incomplete``, ``repeated`` (a
+    complete row with the same country and date text arrived earlier),
+    ``not_allowed``, ``kept``.  ``first_seq`` is the earliest arrival among the
+    complete rows with the row's country and date, NULL for incomplete rows.
+    The earliest arrivals are a grouped minimum that is joined back, so a key
+    with many copies is combined before it is shuffled.
+    """
+    complete = ~any_null(*[nan_to_null(F.col(c).cast("double")) for c in required])
+    rows = raw.select("seq", *KEYS, complete.alias("complete"))
+    names = [F.col(k).alias(f"__{k}") for k in KEYS]
+    firsts = rows.where("complete").groupBy(*names).agg(F.min("seq").alias("first_seq"))
+    same_key = rows["country"].eqNullSafe(firsts["__country"]) & rows["date"].eqNullSafe(firsts["__date"])
+    joined = rows.join(firsts, same_key & rows["complete"], "left")
+    if isinstance(allowed, DataFrame):
+        listed = allowed.select(F.col(allowed.columns[0]).alias("__name")).distinct()
+        joined, is_allowed = joined.join(listed, F.col("country") == F.col("__name"), "left"), F.col("__name").isNotNull()
+    else:
+        is_allowed = F.col("country").isNotNull() if allowed is None else F.coalesce(F.col("country").isin(list(allowed)), F.lit(False))
+    outcome = (
+        F.when(~F.col("complete"), "incomplete").when(F.col("first_seq") < F.col("seq"), "repeated").when(~is_allowed, "not_allowed").otherwise("kept")
+    )
+    return joined.select("seq", *KEYS, outcome.alias("outcome"), "first_seq")
 
 
 def dedupe_keep_first(raw: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

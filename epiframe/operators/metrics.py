@@ -121,3 +121,9 @@ def metrics_side_by_side(clean: DataFrame, per: float = PER_PEOPLE, rows: int =
         "growth_factor_7d",
         "is_outlier_factor",
     )
+
+
+def all_metrics(clean: DataFrame) -> DataFrame:
+    """The columns of ``growth_factor_7d`` and the row's ``incidence_7d``, in one window pass."""
+    rate = rate_per_population("new_cases", "population", PER_PEOPLE)
+    return growth_factor_7d(clean).withColumn("incidence_7d", rolling_mean(rate))

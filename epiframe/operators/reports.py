@@ -108,3 +108,19 @@ def watch_list_incidence(clean_listed: DataFrame, list_pairs: DataFrame) -> Data
     """
     incidence = metrics.incidence_7d(clean_listed)
     return incidence.join(list_pairs, "country", "inner").select("list_name", "date", "country", "incidence_7d")
+
+
+def growth_periods(clean: DataFrame) -> DataFrame:
+    """The unbroken runs of rows with a growth factor above 1: first and last date, rows, cases and peak incidence.
+
+    A run is numbered by how many rows without growth its location has before
+    it; calendar gaps don't end it.
+    """
+    both = metrics.all_metrics(clean)
+    grows = F.coalesce(F.col("growth_factor_7d") > 1, F.lit(False))
+    numbered = both.withColumn("__period", F.count_if(~grows).over(metrics.series_window()))
+    periods = numbered.where(grows).groupBy("location", "__period").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days_reported"),
+        F.sum("new_cases").alias("new_cases"), F.max("incidence_7d").alias("peak_incidence_7d"),
+    )
+    return periods.drop("__period")

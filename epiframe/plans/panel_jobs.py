@@ -14,11 +14,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import arrivals, metrics, profiling, quality, reports, sketches
+from epiframe.operators import arrivals, history, metrics, profiling, quality, regions, reports, sketches
 from epiframe.operators import clean as clean_ops
 from epiframe.sources.panel import (
     DEFAULT_WATCH_LIST,
     FIGURE_COLUMNS,
+    normalize_nan,
     read_raw_panel,
     read_watch_lists,
     table_path,
@@ -289,3 +290,46 @@ def watch_list_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lists.select("country")
     clean = clean_ops.clean_panel(raw_panel(spark, tables_dir), listed)
     return reports.watch_list_incidence(clean, pairs)
+
+
+# --- across runs, continents and countries ---------------------------------------
+
+
+def locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize_nan(spark.read.parquet(table_path(tables_dir, "locations")))
+
+
+def monthly_report_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a run at each past month end would have reported for every country."""
+    return history.monthly_reports(raw_panel(spark, tables_dir))
+
+
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both metrics of every country with the first and with the latest report of each day."""
+    return history.revision_impact(raw_panel(spark, tables_dir))
+
+
+def continent_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7-row incidence of whole continents, from the totals of their reporting countries."""
+    return regions.continent_incidence(raw_panel(spark, tables_dir), locations(spark, tables_dir))
+
+
+def clean_panel_locations_join(spark: SparkSession, tables_dir: str, allowed=None) -> DataFrame:
+    """The clean table with continent and static figures from the locations table."""
+    names = resolve_allowed(spark, tables_dir, allowed)
+    return regions.clean_panel_with_locations(raw_panel(spark, tables_dir), locations(spark, tables_dir), names)
+
+
+def comparison_countries(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    """How closely every other country's incidence moves with that of each allowed one."""
+    return regions.comparison_countries(incidence_all_locations(spark, tables_dir), resolve_allowed(spark, tables_dir, allowed))
+
+
+def growth_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken periods of growing weekly cases of every country."""
+    return reports.growth_periods(clean_all_locations(spark, tables_dir))
+
+
+def clean_step_audit(spark: SparkSession, tables_dir: str, allowed=DEFAULT) -> DataFrame:
+    """For every raw row, whether cleaning kept it or which step removed it."""
+    return clean_ops.clean_step_audit(raw_panel(spark, tables_dir), resolve_allowed(spark, tables_dir, allowed))

@@ -11,6 +11,7 @@ is read back from what was written.
 from __future__ import annotations
 
 import hashlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from epiframe.operators import metrics, quality
 from epiframe.operators import clean as clean_ops
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
+from epiframe.sources import csv_files as csv_lines
 from epiframe.sources import csv_sink as csv_files
 from epiframe.sources.panel import names_key
 
@@ -103,10 +105,13 @@ def full_report_run(
     and every figure read back from storage, so a run started again after a
     stop ends with the same report and rows as one uninterrupted run.
     """
-    raw = panel_jobs.raw_panel(spark, tables_dir)
     names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
     root = out_root or default_root(spark, "full_report_run", tables_dir, names)
+    return checked_report(panel_jobs.raw_panel(spark, tables_dir), names, root, as_of)[1]
 
+
+def checked_report(raw: DataFrame, names, root: str, as_of: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Writes the report of a raw panel and runs all four checks: the stored datasets, and their sizes and verdicts."""
     # One pass over the raw rows gives both the rows checked and every rule's count.
     totals = quality.rule_totals(quality.key_rule_counts(raw, as_of)).first()
     input_passed = all((totals[name] or 0) == 0 for _, name, _ in quality.INPUT_RULES)
@@ -121,7 +126,30 @@ def full_report_run(
     ]
     rows = [(name, "table", summary[name], None) for name, _ in REPORT_TABLES]
     rows += [(name, "check", int(n), bool(passed)) for name, n, passed in checks]
-    return spark.createDataFrame(rows, RUN_SCHEMA)
+    return stored, raw.sparkSession.createDataFrame(rows, RUN_SCHEMA)
+
+
+class FileReport(NamedTuple):
+    """``rows``: the clean rows with both metrics; ``run``: datasets written and check verdicts; ``rejected``: lines with reasons."""
+
+    rows: DataFrame
+    run: DataFrame
+    rejected: DataFrame
+
+
+def csv_files_report(spark: SparkSession, csv_root: str, files: DataFrame, out_root: str, allowed=None, as_of: str | None = None) -> FileReport:
+    """The whole job from a folder of CSV files to the written report.
+
+    ``files`` has each file's ``file_name`` and ``landed_at``, which give the
+    rows their arrival order.  Every file's own header says where its columns
+    are.  Under ``out_root`` lie the three report datasets, ``run``,
+    ``rejected`` and ``panel``, the raw panel; a rerun replaces them all.
+    """
+    root = out_root.rstrip("/")
+    lines = csv_lines.read_lines(spark, csv_root, f"{root}/lines")
+    panel, rejected = csv_lines.store_panel(lines, files, root)
+    stored, run = checked_report(write_table(panel, f"{root}/panel"), allowed, root, as_of)
+    return FileReport(metrics.all_metrics(stored["clean"]), write_table(run, f"{root}/run"), write_table(rejected, f"{root}/rejected"))
 
 
 def profile_run(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from epiframe.operators import arrivals
 from epiframe.plans import panel_jobs
 from epiframe.session import shared_dir
 from epiframe.sources.panel import names_key, table_path
-from epiframe.streaming import panel_stream
+from epiframe.streaming import day_metrics, panel_stream
 
 
 def stream_root(spark: SparkSession, job: str, source: str, key: str = "") -> str:
@@ -50,6 +50,17 @@ def stream_growth_factor_7d(spark: SparkSession, tables_dir: str, allowed=panel_
     return stored.drop("incidence_7d")
 
 
+def stream_metrics_on_date(
+    spark: SparkSession, tables_dir: str, day: str = panel_jobs.DEFAULT_DAY, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int = 1,
+) -> DataFrame:
+    """Incidence and growth factor on ``day``, kept current over the streamed raw rows; day and names are fixed for a stream."""
+    source = table_path(tables_dir, "country_days")
+    names = panel_jobs.resolve_allowed(spark, tables_dir, allowed)
+    root = root or stream_root(spark, "day_metrics", source, f"{day}|{names_key(names)}")
+    day_metrics.maintain_day(spark, source, root, day, names, files_per_trigger)
+    return day_metrics.stored_day(spark, root, day)
+
+
 def stream_input_rule_counts(spark: SparkSession, tables_dir: str, as_of: str | None = None, root: str | None = None, files_per_trigger: int = 1) -> DataFrame:
     """The five input rules over the streamed raw rows, with ``as_of`` fixed for the whole stream."""
     source = table_path(tables_dir, "country_days")

@@ -110,16 +110,18 @@ def bound_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Data lines joined to their file's header, with the field count checked.
 
     ``heads`` is the output of ``headers`` for the files of these lines; by
-    default it is taken from the header lines among ``lines`` themselves.
+    default it is taken from the header lines among ``lines`` themselves, and
+    lines of files without one fail the count.
     ``__nums`` holds the numeric panel columns picked from the split fields
     by header position, missing-value tokens and absent columns as NULL; each
     element reads one field, so a line costs one pass over its fields.
     """
+    how = "left" if heads is None else "inner"
     heads = headers(lines) if heads is None else heads
-    joined = data_lines(lines).join(heads, "file_name", "inner")
+    joined = data_lines(lines).join(heads, "file_name", how)
     return joined.withColumns(
         {
-            "__width_ok": F.size("__fields") == F.col("header_width"),
+            "__width_ok": F.coalesce(F.size("__fields") == F.col("header_width"), F.lit(False)),
             "__nums": F.transform("__num_pos", lambda p: missing_to_null(F.get(F.col("__fields"), p))),
         }
     )
@@ -144,6 +146,15 @@ def classified(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     return bound.withColumn("reason", reason)
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line, parsed once: the text columns and ``figures`` in ``NUMERIC_COLUMNS`` order, or ``reason`` and the ``line``."""
+    rows, rejected = classified(lines), F.col("reason").isNotNull()
+    figures = F.when(~rejected, F.transform("__nums", lambda v: v.try_cast("double")))
+    return rows.select(
+        "file_name", "line_no", "reason", F.when(rejected, F.col("line")).alias("line"), *[_field(c).alias(c) for c in TEXT_FIELDS], figures.alias("figures"),
+    )
+
+
 def ingest_csv_lines(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Accepted data lines in the panel schema: file_name, line_no, location, date, code, continent, figures.
 
