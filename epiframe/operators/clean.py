@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.expressions import any_null, nan_to_null, parse_date_strict
@@ -151,18 +151,27 @@ def mark_duplicates(raw: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return joined.select(*raw.columns, (F.col("copies") > 1).alias("is_repeated_key"))
 
 
+def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """128 bits that stand for the row's values in ``columns``: NULL, NaN and other values differ, -0.0 equals 0.0."""
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    values = [F.col(f"`{c}`") + F.lit(0.0) if c in floating else F.col(f"`{c}`") for c in columns]
+    # Hashing skips NULLs, so their places are hashed as well.
+    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values]) if values else F.lit("")
+    return F.struct(F.xxhash64(nulls, *values).alias("a"), F.xxhash64(F.lit("second"), *values, nulls).alias("b"))
+
+
 def duplicate_key_groups(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Sequence[str] = ("seq", "fetched_at")) -> DataFrame:
     """Each key pair held by more than one row: copies, first and last seq, exact copies.
 
     ``exact_copies`` is copies minus the number of distinct rows once arrival
-    columns are ignored.  Rows are grouped first by key and content, then by
-    key, so both levels combine map-side and a hot key adds one partial row
-    per distinct content and partition.  Grouping makes NaN equal to NaN
-    (but not to NULL) and -0.0 equal to 0.0; give this the panel as stored,
-    without NaN turned into NULL.
+    columns are ignored.  Rows are grouped first by key and a digest of their
+    content, then by key, so no other column is shuffled, both levels combine
+    map-side, and a hot key adds one partial row per distinct content and
+    partition.  NaN equals NaN (but not NULL) and -0.0 equals 0.0; give this
+    the panel as stored, without NaN turned into NULL.
     """
     content = [c for c in raw.columns if c not in (*ignore, *keys)]
-    by_content = raw.groupBy(*keys, *[F.col(f"`{c}`") for c in content]).agg(
+    by_content = raw.groupBy(*keys, content_digest(raw, content).alias("__content")).agg(
         F.count(F.lit(1)).alias("__n"),
         F.min("seq").alias("__first"),
         F.max("seq").alias("__last"),

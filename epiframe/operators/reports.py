@@ -80,34 +80,26 @@ def peak_incidence(incidence: DataFrame) -> DataFrame:
     )
 
 
-def incidence_rank_by_date(incidence: DataFrame) -> DataFrame:
-    """Per date: each country's rank by incidence (ties share a rank, the next skips) and how many were ranked."""
-    ranked = incidence.where(F.col("date").isNotNull() & F.col("incidence_7d").isNotNull())
-    by_day = Window.partitionBy("date")
-    return ranked.select(
-        "date",
-        "country",
-        "incidence_7d",
-        F.rank().over(by_day.orderBy(F.col("incidence_7d").desc())).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(by_day).cast("bigint").alias("n_locations"),
-    )
-
-
-def growth_outliers(growth: DataFrame) -> DataFrame:
-    """Growth rows whose factor is above the outlier limit, all columns unchanged."""
-    return growth.where(F.col("is_outlier_factor"))
+def incidence_rank_by_date(incidence: DataFrame, per_cell: float = 1.0) -> DataFrame:
+    """Per date: each country's rank by incidence (ties share a rank, the next skips) and how many were ranked.
 
-
-def watch_list_incidence(clean_listed: DataFrame, list_pairs: DataFrame) -> DataFrame:
-    """Incidence of the entities of every watch list at once.
-
-    ``clean_listed`` is the clean table of the entities named in any list;
-    ``list_pairs`` holds distinct (list_name, country) pairs.  An entity's
-    windows involve only its own rows, so its incidence is computed once and
-    then joined to every list that names it.
+    Equal values of a date are counted first.  The counts are ranked in cells
+    of values ``per_cell`` apart on a logarithmic scale: a value's rank is what
+    the cells above hold, plus the higher values of its own cell.  So a task
+    ranks a cell, never a whole date, and only cells are added up by date.
     """
-    incidence = metrics.incidence_7d(clean_listed)
-    return incidence.join(list_pairs, "country", "inner").select("list_name", "date", "country", "incidence_7d")
+    ranked = incidence.where(F.col("date").isNotNull() & F.col("incidence_7d").isNotNull())
+    size = F.log1p(F.abs("incidence_7d"))
+    cell = F.floor(F.signum("incidence_7d") * size * 8 / per_cell)
+    values = ranked.groupBy("date", "incidence_7d").agg(F.count("*").alias("n")).withColumn("cell", cell)
+    higher = lambda *keys, order: F.coalesce(
+        F.sum("n").over(Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    cells = values.groupBy("date", "cell").agg(F.sum("n").alias("n"))
+    cells = cells.select("date", "cell", higher("date", order="cell").alias("above"), F.sum("n").over(Window.partitionBy("date")).alias("n_locations"))
+    places = values.withColumn("inside", higher("date", "cell", order="incidence_7d")).join(cells, ["date", "cell"])
+    places = places.select("date", "incidence_7d", (F.col("above") + F.col("inside") + 1).cast("int").alias("rank"), "n_locations")
+    return ranked.join(places, ["date", "incidence_7d"]).select("date", "country", "incidence_7d", "rank", "n_locations")
 
 
 def growth_periods(clean: DataFrame) -> DataFrame:
