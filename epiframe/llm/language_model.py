@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import fold, read, written
+from epiframe.llm.tables import fold, read, rows_per_batch, written
 
 END = np.uint64(0x9E3779B97F4A7C15)
 #: Log-probabilities are counted in steps of an eighth of a power of two for the mixture weights.
@@ -165,6 +165,12 @@ def log_probabilities(
     logarithms.  Without training rows all tokens are equally likely.
     """
     packed = written(blocks(docs, key, text, training, block_words), "word-blocks")
+    with rows_per_batch(docs.sparkSession, 1):
+        return written(_scored(packed, key, range_pairs), "log-probabilities")
+
+
+def _scored(packed: DataFrame, key: str, range_pairs: int) -> DataFrame:
+    """The scores of all texts in the blocks.  Run it with one block in each Arrow batch."""
     size = packed.agg(F.sum(F.length("words"))).first()[0] or 0
     totals = written(corpus_counts(packed, max(1, -(-size // (8 * range_pairs)))), "word-counts")
     ends = totals.where(F.col("block").isNull() & (F.col("unit") == 0)).select("totals")

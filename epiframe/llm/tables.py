@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from epiframe.session import shared_dir
 
-HASH_RANGE = 1_000_000
-
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
@@ -28,7 +26,13 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     total = rows.count()
     if total <= size:
         return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(HASH_RANGE)) < int(HASH_RANGE * size / total))
+    return rows.where(hash_share(key) < size / total)
+
+
+def hash_share(key: str) -> Column:
+    """A number from 0 to 1 made from the row's key, in steps of a millionth of a millionth, so that tiny shares still select rows."""
+    coarse, fine = (F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(1_000_000)) for salt in ("sample", "finer"))
+    return (coarse + fine / 1_000_000) / 1_000_000
 
 
 @contextmanager
