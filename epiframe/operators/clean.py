@@ -18,6 +18,8 @@ KEYS = ("country", "date")
 REQUIRED = ("new_cases", "people_vaccinated")
 CLEAN_COLUMNS = ("location", "date", "new_cases", "people_vaccinated", "population")
 
+LITERAL_NAMES = 200
+
 Allowed = DataFrame | Iterable[str] | None
 
 
@@ -39,17 +41,22 @@ def drop_null_rows(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFra
 def filter_entities(df: DataFrame, column: str, allowed: Allowed) -> DataFrame:
     """Keeps rows whose ``column`` exactly equals an allowed name; NULL never matches.
 
-    ``allowed`` is a list of names (a literal ``IN`` that reaches the scan), a
-    DataFrame whose first column holds the names (a left-semi join that the
-    planner broadcasts when the list is small and shuffles otherwise), or
-    ``None`` to keep every non-NULL entity.
+    ``allowed`` is a list of names, a DataFrame whose first column holds them,
+    or ``None`` to keep every non-NULL entity.  Either way a filter reaches the
+    scan: up to ``LITERAL_NAMES`` names are read and become a literal ``IN``;
+    of longer tables only the smallest and largest name are, and a left-semi
+    join does the rest.
     """
     c = F.col(column)
     if allowed is None:
         return df.where(c.isNotNull())
     if isinstance(allowed, DataFrame):
-        names = allowed.select(F.col(allowed.columns[0]).alias("__allowed_name")).distinct()
-        return df.join(names, c == names["__allowed_name"], "left_semi")
+        names = allowed.select(F.col(allowed.columns[0]).alias("__allowed_name")).where(F.col("__allowed_name").isNotNull()).distinct()
+        few = [r[0] for r in names.limit(LITERAL_NAMES + 1).collect()]
+        if len(few) <= LITERAL_NAMES:
+            return df.where(c.isin(few))
+        least, most = names.agg(F.min("__allowed_name"), F.max("__allowed_name")).first()
+        return df.where(c.between(least, most)).join(names, c == names["__allowed_name"], "left_semi")
     return df.where(c.isin(list(dict.fromkeys(allowed))))
 
 
@@ -71,7 +78,7 @@ def clean_panel(
     keep_seq: bool = False,
     extra: Sequence[str] = (),
 ) -> DataFrame:
-    """The clean five-column table.
+    """The clean five-column table of a raw panel whose entity column is ``country`` or already ``location``.
 
     In this order: rows missing any ``required`` figure are dropped; of the
     rest, the first arrival per (country, date) text pair is kept; only
@@ -82,6 +89,7 @@ def clean_panel(
     Negative cases, zero or NULL population and future dates are kept.
     ``extra`` names further columns of the kept raw rows to add.
     """
+    raw = raw if "country" in raw.columns else rename_columns(raw, {"location": "country"})
     df = drop_null_rows(raw, required)
     df = filter_entities(df, "country", allowed)
     df = keep_first(df, KEYS, "seq")
