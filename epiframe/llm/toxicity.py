@@ -30,6 +30,8 @@ ENCODING = "utf-16-le"
 WINDOW_WORDS = 3
 #: Savings in bytes at which windows are counted.
 SAVINGS = (1, 3, 5, 7, 8, 9, 10, 11)
+#: Shorter texts count as this long, so that a lack of windows is no sign of toxic text.
+LEAST_WINDOWS = 10
 KEPT_WINDOWS = 100_000
 THRESHOLD = 0.7
 #: A trained dictionary starts with tables for its entropy coder, which take less than this; its text follows.
@@ -72,7 +74,7 @@ def window_savings(texts: pd.Series, ordinary: bytes, toxic: bytes) -> np.ndarra
         words = (text or "").lower().split()
         saved = np.array([saved_by(" ".join(words[at:at + WINDOW_WORDS])) for at in range(0, len(words), WINDOW_WORDS)], int)
         out[i, :-1] = [(saved >= s).sum() for s in SAVINGS]
-        out[i, -1] = len(saved)
+        out[i, -1] = max(len(saved), LEAST_WINDOWS)
     return np.log1p(out)
 
 
