@@ -33,7 +33,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: Stretches that hold every match of the patterns: of number characters, and of address characters around an @.
-NUMBERS = r"[+0-9][ ().+0-9-]{5,}"
+NUMBERS = r"\(?[+0-9][ ().+0-9-]{5,}"
 ADDRESSES = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9._%+@-]*+"
 #: What may be personal data though the patterns above do not accept it.
 PROPOSALS = {
@@ -42,7 +42,25 @@ PROPOSALS = {
     "card": r"[0-9](?:[ .-]?[0-9]){11,18}",
     "phone": r"\(?[0-9][ ().0-9-]{7,18}[0-9]",
 }
-FEATURES = ("kind", "length", "digits", "separators", "groups", "plus", "first_digit", "dots", "before", "after", "letters_before")
+#: How data of a kind is written elsewhere: (pattern, replacement) pairs, applied in turn.
+REWRITTEN = {
+    "email": [[(r"@([^.]+)\..*", "@$1")]],
+    "ip": [[(r"\.", "-")], [(r"\.", " ")]],
+    "card": [[("[^0-9]", ""), ("([0-9]{4})(?=[0-9])", f"$1{mark}")] for mark in (".", " - ")],
+    "phone": [
+        [(r"^\+", "")], [(r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", "")], [(r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", ""), ("[()]", ""), ("[ .-]+", "-")],
+        [(r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", ""), ("[()]", ""), ("[ .-]+", ".")], [(r"^\+", ""), ("[() .-]+", " ")],
+    ],
+}
+#: What the digits of any kind can spell that is not personal: dates, times, amounts and bare numbers.
+IMPERSONAL = [
+    [("[^0-9]", ""), ("^..([0-9])([0-9])([0-9]).*", "20$1$2-0$3-1$1")], [("[^0-9]", ""), ("^..([0-9])([0-9])([0-9]).*", "1$1.0$2.201$3")],
+    [("[^0-9]", ""), ("^..([0-9])([0-9])([0-9]).*", "20$1$2-0$3-1$1 1$2")], [("[^0-9]", ""), ("^([0-9]{9}).*", "$1"), ("([0-9]{3})(?=[0-9])", "$1 ")],
+    [("[^0-9]", ""), ("^([0-9]{10}).*", "$1"), ("([0-9])([0-9]{3})([0-9]{3})([0-9]{3})", "$1.$2.$3.$4")], [("[^0-9]", ""), ("^([0-9]{10}).*", "$1")],
+]
+#: Characters kept on each side of a rewritten span.
+AROUND = 20
+FEATURES = ("kind", "length", "digits", "separators", "groups", "first_group", "last_group", "dots", "before", "after", "letters_before")
 
 
 @dataclass
@@ -108,16 +126,27 @@ def spans_within(stretches: Column, kind: str, patterns: dict[str, str], check:
 
 
 def with_spans(docs: DataFrame, text: str) -> DataFrame:
-    """Adds ``_certain`` and ``_proposed`` spans to the rows; proposals that touch a certain span are left out of neither."""
-    body = F.coalesce(F.col(text), F.lit(""))
+    """Each row as ``document``, its text as ``body`` (null as empty), and its ``certain`` and ``proposed`` spans.
+
+    Proposals that touch a certain span are left out.  Every span lies within
+    one stretch of the text, so only spans of the same stretch are compared.
+    """
     nothing = F.array().cast("array<struct<start:int,text:string>>")
-    rows = docs.withColumn("_numbers", F.when(body.rlike("[0-9]"), located(body, NUMBERS)).otherwise(nothing))
-    rows = rows.withColumn("_addresses", F.when(F.contains(body, F.lit("@")), located(body, ADDRESSES)).otherwise(nothing))
-    of = lambda kind: F.col("_addresses" if kind == "email" else "_numbers")
-    return rows.withColumns({
-        "_certain": F.concat(*[spans_within(of(k), k, PATTERNS, True) for k in KINDS]),
-        "_proposed": F.concat(*[spans_within(of(k), k, PROPOSALS, False) for k in KINDS]),
-    }).drop("_numbers", "_addresses")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+    rows = rows.withColumns({
+        "numbers": F.when(F.col("body").rlike("[0-9]"), located(F.col("body"), NUMBERS)).otherwise(nothing),
+        "addresses": F.when(F.contains("body", F.lit("@")), located(F.col("body"), ADDRESSES)).otherwise(nothing),
+    })
+
+    def both(stretch: Column, kinds: tuple[str, ...]) -> Column:
+        of = lambda patterns, check: F.concat(*[spans_within(F.array(stretch), k, patterns, check) for k in kinds])
+        return F.struct(of(PATTERNS, True).alias("certain"), of(PROPOSALS, False).alias("proposed"))
+
+    found = F.concat(F.transform("addresses", lambda s: both(s, KINDS[:1])), F.transform("numbers", lambda s: both(s, KINDS[1:])))
+    free = lambda f: F.filter(f["proposed"], lambda p: ~F.exists(f["certain"], lambda c: overlaps(c, p)))
+    return rows.select("document", "body", found.alias("found")).select(
+        "document", "body", F.flatten("found.certain").alias("certain"), F.flatten(F.transform("found", free)).alias("proposed"),
+    )
 
 
 def features(span: Column, text: Column) -> dict[str, Column]:
@@ -128,7 +157,7 @@ def features(span: Column, text: Column) -> dict[str, Column]:
     lead = F.when(span["start"] > 12, F.substring(text, span["start"] - 12, 12)).otherwise(F.substring(text, F.lit(1), span["start"]))
     values = (
         span["kind"], F.length(inner), F.length(digits(inner)), F.length(F.regexp_replace(inner, "[A-Za-z0-9]", "")),
-        F.size(F.split(inner, "[^0-9]+")), (before == "+").cast("int"), F.coalesce(F.substring(digits(inner), 1, 1).try_cast("int"), F.lit(-1)),
+        F.size(F.split(inner, "[^0-9]+")), F.length(F.regexp_extract(inner, "[0-9]+", 0)), F.length(F.regexp_extract(inner, "[0-9]*$", 0)),
         F.length(F.regexp_replace(inner, r"[^.]", "")), kind_of(before), kind_of(after), F.length(F.regexp_replace(lead, r"[^\p{L}]", "")),
     )
     return {name: value.cast("double") for name, value in zip(FEATURES, values)}
@@ -175,21 +204,45 @@ def probability(model: SpanModel, span: Column, text: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
+def examples(rows: DataFrame) -> DataFrame:
+    """Labelled (key, label, span, body) rows from the spans of a sample."""
+
+    def variants(span: Column) -> Column:
+        made = []
+        for kind, name in enumerate(KINDS):
+            for label, rules in [(1, r) for r in REWRITTEN[name]] + [(0, r) for r in IMPERSONAL if name != "email"]:
+                text = span["text"]
+                for pattern, replacement in rules:
+                    text = F.regexp_replace(text, pattern, replacement)
+                judged = kind if label else KINDS.index("phone")
+                fits = (span["kind"] == kind) & text.rlike(f"^(?:{PROPOSALS[KINDS[judged]]})$") & ~text.rlike(f"^(?:{PATTERNS[name]})$" if name != "card" else "^[0-9 -]*$" if label else "^$")
+                made.append(F.when(fits, F.struct(F.lit(label).alias("label"), F.lit(judged).alias("kind"), text.alias("text"))))
+        return F.filter(F.array(*made), lambda m: m.isNotNull())
+
+    body, span = F.col("body"), F.col("span")
+    left = F.substring(body, F.greatest(span["start"] - AROUND, F.lit(0)) + 1, F.least(span["start"], F.lit(AROUND)))
+    rewritten = rows.select("document.key", "body", F.explode("certain").alias("span")).select(
+        "key", left.alias("left"), F.substring(body, span["end"] + 1, F.lit(AROUND)).alias("right"), F.explode(variants(span)).alias("made"),
+    )
+    start = F.length("left")
+    rewritten = rewritten.select("key", F.col("made.label").alias("label"), F.struct(
+        F.col("made.kind").alias("kind"), start.alias("start"), (start + F.length("made.text")).alias("end"), F.col("made.text").alias("text"),
+    ).alias("span"), F.concat("left", "made.text", "right").alias("body"))
+    return rewritten.unionByName(rows.select("document.key", F.lit(0).alias("label"), F.explode("proposed").alias("span"), "body"))
+
+
 def fit(
     docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 20_000, sample_chars: int = 20_000,
     trees: int = 12, depth: int = 4, precision: float = 0.95,
 ) -> SpanModel:
-    """Trees learned from the proposals in about ``sample_rows`` texts of at most ``sample_chars`` characters.
+    """Trees learned from about ``sample_rows`` texts of at most ``sample_chars`` characters.
 
-    A proposal counts as personal data if it covers a span that passed its
-    checks.  Without both kinds of proposal, or without a threshold that
-    keeps the precision, the model selects nothing.
+    Without personal data in the sample, or without a threshold that keeps
+    the precision, the model selects nothing beyond the certain spans.
     """
     usable = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= sample_chars))
-    rows = with_spans(bounded_sample(usable, "key", sample_rows), "text")
-    rows = rows.select("key", "text", "_certain", F.explode("_proposed").alias("span"))
-    true = F.exists("_certain", lambda c: (c["kind"] == F.col("span.kind")) & (F.col("span.start") <= c["start"]) & (c["end"] <= F.col("span.end")))
-    rows = rows.select("key", true.cast("double").alias("label"), *[v.alias(n) for n, v in features(F.col("span"), F.col("text")).items()])
+    rows = examples(with_spans(bounded_sample(usable, "key", sample_rows), "text"))
+    rows = rows.select("key", F.col("label").cast("double"), *[v.alias(n) for n, v in features(F.col("span"), F.col("body")).items()])
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("key", "label", "features").persist()
     held = F.pmod(F.xxhash64("key", F.lit("threshold")), F.lit(3)) == 0
     if len(rows.where(~held).select("label").distinct().take(2)) < 2:
@@ -208,15 +261,14 @@ def fit(
 
 
 def find(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
-    """The rows with ``_certain`` and ``_spans``: all selected spans in order of kind, then start."""
-    rows = with_spans(docs, text)
-    extra = F.filter("_proposed", lambda p: ~F.exists("_certain", lambda c: overlaps(c, p)))
+    """Each row as ``document``, with its ``certain`` spans and all selected ``spans`` in order of kind, then start.
+
+    A null or empty text has none.
+    """
+    extra = F.slice("proposed", 1, 0)
     if model.trees:
-        body = F.coalesce(F.col(text), F.lit(""))
-        extra = F.filter(extra, lambda p: probability(model, p, body) >= model.threshold)
-    else:
-        extra = F.slice(extra, 1, 0)
-    return rows.withColumn("_spans", F.array_sort(F.concat("_certain", extra))).drop("_proposed")
+        extra = F.filter("proposed", lambda p: probability(model, p, F.col("body")) >= model.threshold)
+    return with_spans(docs, text).select("document", F.array_sort("certain").alias("certain"), F.array_sort(F.concat("certain", extra)).alias("spans"))
 
 
 def listing(spans: Column) -> Column:
@@ -230,26 +282,26 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
 
     Spans that overlap are replaced together, by the kind of the first.
     """
-    rows = find(docs, model, text)
-    by_start = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    rows, body = find(docs, model, text), F.col("document")[text]
+    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
     def step(state: Column, span: Column) -> Column:
-        piece = F.concat(F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))
+        piece = F.concat(F.substring(body, state["at"] + 1, span["start"] - state["at"]), F.get(names, span["kind"]))
         return F.when(span["start"] >= state["at"], F.struct(
             span["end"].alias("at"), F.concat(state["out"], F.array(piece)).alias("out"),
         )).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out")))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    end = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(F.col(text), s["at"] + 1, F.length(text)))
-    clean = F.when(F.size("_spans") == 0, F.col(text)).otherwise(F.aggregate(by_start, start, step, end))
-    return rows.withColumn(text, clean).select(docs.columns)
+    end = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(body, s["at"] + 1, F.length(body)))
+    clean = F.when(F.size("spans") == 0, body).otherwise(F.aggregate(by_start, start, step, end))
+    return rows.select(*[(clean if name == text else F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and places of personal data in every text of ``documents``."""
     docs = read(spark, tables, "documents").select("doc_id", "text")
-    found = find(docs, fit(docs)).select("doc_id", "_certain", "_spans")
-    kinds = F.transform("_certain", lambda s: s["kind"])
+    found = find(docs, fit(docs)).select("document.doc_id", "certain", "spans")
+    kinds = F.transform("certain", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(listing(F.array_sort("_certain")), 256).alias("base_sha256"), listing(F.col("_spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listing(F.col("certain")), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans"))

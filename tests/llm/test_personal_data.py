@@ -64,3 +64,26 @@ def test_redaction_keeps_the_rest(spark):
     clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.SpanModel()).collect()}
     assert clean == {1: "write to [EMAIL] or [PHONE], please", 2: None, 3: "nothing here"}
     assert personal_data.redact(docs.limit(0), personal_data.fit(docs.limit(0))).count() == 0
+
+
+def test_phone_numbers_without_a_plus_sign(spark):
+    """Learned from numbers with one; every number here is made up."""
+    rng = random.Random(3)
+    number = lambda: f"({rng.randint(200, 999)}) 555-0{rng.randint(100, 199)}"
+    words = lambda: " ".join(rng.choices(["call", "me", "at", "noon", "or", "later", "é"], k=4))
+    docs = spark.createDataFrame([(i, f"{words()} +1 {number()} {words()}", "x") for i in range(400)], "doc_id long, text string, spans string")
+    model = personal_data.fit(docs)
+    plain = [f"{words()} {number()} {words()}" for _ in range(50)]
+    dates = [f"{words()} 20{rng.randint(10, 29)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)} {words()}" for _ in range(50)]
+    odd = spark.createDataFrame(list(enumerate([*plain, *dates, "call (555) 010-1234 now", None])), "certain long, text string")
+    clean = {r.certain: r.text for r in personal_data.redact(odd, model).collect()}
+    assert sum("[PHONE]" in clean[i] and "555" not in clean[i] for i in range(50)) >= 48
+    assert sum(clean[50 + i] == dates[i] for i in range(50)) >= 48
+    assert clean[100] == "call [PHONE] now" and clean[101] is None
+
+
+def test_many_spans_in_one_text(spark):
+    """Time grows with the text, not with the square of its spans."""
+    docs = spark.createDataFrame([(1, "call +1 555 010 1234 " * 16_000)], "doc_id long, text string")
+    found = personal_data.find(docs, personal_data.SpanModel()).selectExpr("size(spans) n").first()
+    assert found.n == 16_000
