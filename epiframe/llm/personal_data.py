@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import bounded_sample, read
+from epiframe.llm.tables import SAMPLE_PARTS, bounded_sample, read
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -243,7 +243,7 @@ def fit(
     usable = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") <= sample_chars))
     rows = examples(with_spans(bounded_sample(usable, "key", sample_rows), "text"))
     rows = rows.select("key", F.col("label").cast("double"), *[v.alias(n) for n, v in features(F.col("span"), F.col("body")).items()])
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("key", "label", "features").persist()
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("key", "label", "features").repartition(SAMPLE_PARTS).persist()
     held = F.pmod(F.xxhash64("key", F.lit("threshold")), F.lit(3)) == 0
     if len(rows.where(~held).select("label").distinct().take(2)) < 2:
         rows.unpersist()

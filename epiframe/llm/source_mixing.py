@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import bounded_sample, read, written
+from epiframe.llm.tables import SAMPLE_PARTS, bounded_sample, read, written
 
 #: Domains of labelled documents: toxic ones, and the others by quality.
 DOMAINS = ("poor", "good", "toxic")
@@ -42,7 +42,8 @@ def fit_domains(labelled: DataFrame, key: str, text: str, domain: str, sample_ro
     """A classifier of numbered domains from about ``sample_rows`` texts of at most ``sample_chars`` characters; None without two domains."""
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(domain).cast("double").alias("label"))
     usable = usable.where(F.col("label").isNotNull() & (F.length("text") <= sample_chars))
-    sample = counted(bounded_sample(usable, "key", sample_rows).select("label", words("text").alias("words")), bins).select("label", "features").persist()
+    sample = bounded_sample(usable, "key", sample_rows).select("label", words("text").alias("words"))
+    sample = counted(sample, bins).select("label", "features").repartition(SAMPLE_PARTS).persist()
     known = sample.select("label").distinct().count()
     model = LogisticRegression(maxIter=30, regParam=0.01, family="multinomial").fit(sample) if known > 1 else None
     sample.unpersist()

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from epiframe.session import shared_dir
 
 
+#: Partitions of a bounded sample that many short jobs go over; each job's results on the driver grow with them.
+SAMPLE_PARTS = 8
+
+
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import bounded_sample, fold, read
+from epiframe.llm.tables import SAMPLE_PARTS, bounded_sample, fold, read
 
 #: Two bytes for each character, so that a short word that matches saves more than the match costs.
 ENCODING = "utf-16-le"
@@ -150,7 +150,7 @@ def class_dictionaries(sample: DataFrame, class_share: float, contrast: float, w
 def fit(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     sample_rows: int = 20_000, sample_chars: int = 20_000, class_share: float = 0.02, contrast: float = 30.0,
-    windows: int = 200_000, false_alarms: float = 0.01,
+    windows: int = 100_000, false_alarms: float = 0.01,
 ) -> ToxicityModel:
     """A model from about ``sample_rows`` labelled texts of at most ``sample_chars`` characters.
 
@@ -161,7 +161,7 @@ def fit(
     usable = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & (F.length("text") <= sample_chars)
     )
-    sample = bounded_sample(usable, "key", sample_rows).persist()
+    sample = bounded_sample(usable, "key", sample_rows).repartition(SAMPLE_PARTS).persist()
     part = F.pmod(F.xxhash64("key", F.lit("curve")), F.lit(3))
     ordinary, toxic = class_dictionaries(sample.where(part != 0), class_share, contrast, windows)
 
