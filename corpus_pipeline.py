@@ -22,7 +22,7 @@ from epiframe.llm.tables import read, small_side, written
 from epiframe.session import shared_dir
 
 
-ROW = "_row"
+ROW = "_corpus_row_number"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that don't read as toxic."""
+    """Documents that don't read as toxic; null and empty texts stay."""
     model = toxicity.fit(toxicity.labelled_documents(read(spark, tables, "documents"), read(spark, tables, "labels")))
     scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("document"), "text"), model, key="document")
     kept = scored.where(F.col("predicted") == 0).select("document.*")
@@ -49,7 +49,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest ``doc_id``, or the first such row."""
+    """One document of each group of near copies: the one with the smallest ``doc_id``, or the first such row.
+
+    Null and empty texts are copies of each other.
+    """
     docs = numbered(docs)
     groups = simhash.near_duplicates(docs, key=ROW, shingle_words=3, max_bits=2)
     groups = written(groups.join(docs.select(ROW, "doc_id"), ROW).select(ROW, "doc_id", "component_id"), "near-copies")
@@ -58,22 +61,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; null and empty texts stay."""
     docs = numbered(docs)
     found = decontamination.leaks(docs, read(spark, tables, "benchmark"), key=ROW)
     return without(docs, found)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind and ``n_chars`` counted anew."""
+    """All documents, with personal data replaced by its kind and ``n_chars``, where there is one, counted anew.  Null texts stay null."""
     docs = numbered(docs)
     clean = personal_data.redact(docs, personal_data.fit(docs, key=ROW))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents with the ``rate`` at which training should draw them."""
-    docs = numbered(docs)
+    """All documents with the ``rate`` at which training should draw them, in place of any such column they had."""
+    docs = numbered(docs.drop("rate"))
     labelled = source_mixing.labelled_domains(docs, read(spark, tables, "labels")).withColumnRenamed("doc_id", ROW)
     rates = source_mixing.mixing_rates(docs, labelled, source_mixing.TARGETS, key=ROW).select(ROW, "rate")
     return docs.join(rates, ROW).drop(ROW)
