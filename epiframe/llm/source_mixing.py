@@ -74,20 +74,36 @@ def fit_rates(weights: DataFrame, targets: np.ndarray, keep: float = 0.002, step
         return now.drop("ahead")
     share = F.col("n_words") / F.lit(float(total))
     size, momentum, last = 1.0 / (1.0 + keep), 1.0, None
+
+    def moved(rows: DataFrame, taken: list[list[float]]) -> DataFrame:
+        """The rows after further steps, each given by its gaps and its momentum.
+
+        The steps are data, not code, so all of them share one compiled plan.
+        """
+        if not taken:
+            return rows
+
+        def move(state: Column, step: Column) -> Column:
+            slope = sum((F.col("p")[i] * step[i] for i in range(len(targets))), (state["ahead"] - 1) * keep)
+            rate = F.greatest(F.lit(0.0), state["ahead"] - slope * size)
+            return F.struct(rate.alias("rate"), (rate + (rate - state["rate"]) * step[len(targets)]).alias("ahead"))
+
+        steps_taken = F.array(*[F.array(*map(F.lit, step)) for step in taken])
+        state = F.aggregate(steps_taken, F.struct("rate", "ahead"), move)
+        return rows.withColumn("state", state).withColumns({"rate": F.col("state.rate"), "ahead": F.col("state.ahead")}).drop("state")
+
+    taken = []
     for step in range(steps):
-        sums = now.agg(*[F.sum(share * F.col("p")[i] * F.col("ahead")) for i in range(len(targets))]).first()
+        sums = moved(now, taken).agg(*[F.sum(share * F.col("p")[i] * F.col("ahead")) for i in range(len(targets))]).first()
         gap = np.array(sums, float) - targets
         if last is not None and np.abs(gap - last).max() < tolerance * size:
             break
         last, following = gap, (1 + (1 + 4 * momentum**2) ** 0.5) / 2
-        slope = sum((F.col("p")[i] * float(g) for i, g in enumerate(gap)), (F.col("ahead") - 1) * keep)
-        now = now.withColumn("next", F.greatest(F.lit(0.0), F.col("ahead") - slope * size))
-        now = now.withColumn("ahead", F.col("next") + (F.col("next") - F.col("rate")) * ((momentum - 1) / following))
-        now = now.drop("rate").withColumnRenamed("next", "rate")
+        taken.append([*map(float, gap), (momentum - 1) / following])
         momentum = following
-        if (step + 1) % written_every == 0:
-            now = written(now, "rates")
-    return now.drop("ahead")
+        if len(taken) == written_every:
+            now, taken = written(moved(now, taken), "rates"), []
+    return moved(now, taken).drop("ahead")
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
