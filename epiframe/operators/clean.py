@@ -168,26 +168,22 @@ def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(nulls, *values).alias("a"), F.xxhash64(F.lit("second"), *values, nulls).alias("b"))
 
 
-def duplicate_key_groups(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Sequence[str] = ("seq", "fetched_at")) -> DataFrame:
-    """Each key pair held by more than one row: copies, first and last seq, exact copies.
-
-    ``exact_copies`` is copies minus the number of distinct rows once arrival
-    columns are ignored.  Rows are grouped first by key and a digest of their
-    content, then by key, so no other column is shuffled, both levels combine
-    map-side, and a hot key adds one partial row per distinct content and
-    partition.  NaN equals NaN (but not NULL) and -0.0 equals 0.0; give this
-    the panel as stored, without NaN turned into NULL.
-    """
-    content = [c for c in raw.columns if c not in (*ignore, *keys)]
-    by_content = raw.groupBy(*keys, content_digest(raw, content).alias("__content")).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min("seq").alias("__first"),
-        F.max("seq").alias("__last"),
+def content_copies(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Sequence[str] = ("seq", "fetched_at")) -> DataFrame:
+    """Per key pair and digest of the other columns outside ``ignore``: copies, first and last seq."""
+    columns = [c for c in raw.columns if c not in (*ignore, *keys)]
+    return raw.groupBy(*keys, content_digest(raw, columns).alias("content")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
+
+
+def repeated_keys(by_content: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Of rows as ``content_copies`` gives, one for each content, the keys held by more than one raw row."""
     grouped = by_content.groupBy(*keys).agg(
-        F.sum("__n").alias("copies"),
-        F.min("__first").alias("first_seq"),
-        F.max("__last").alias("last_seq"),
+        F.sum("copies").alias("copies"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
     return grouped.where(F.col("copies") > 1).select(
@@ -199,6 +195,19 @@ def duplicate_key_groups(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Seq
     )
 
 
+def duplicate_key_groups(raw: DataFrame, keys: Sequence[str] = KEYS, ignore: Sequence[str] = ("seq", "fetched_at")) -> DataFrame:
+    """Each key pair held by more than one row: copies, first and last seq, exact copies.
+
+    ``exact_copies`` is copies minus the number of distinct rows once arrival
+    columns are ignored.  Rows are grouped first by key and a digest of their
+    content, then by key, so no other column is shuffled, both levels combine
+    map-side, and a hot key adds one partial row per distinct content and
+    partition.  NaN equals NaN (but not NULL) and -0.0 equals 0.0; give this
+    the panel as stored, without NaN turned into NULL.
+    """
+    return repeated_keys(content_copies(raw, keys, ignore), keys)
+
+
 def distinct_values(df: DataFrame, column: str = "country") -> DataFrame:
     """Distinct values of a column as exact text; NULL is one value."""
     return df.select(column).distinct()

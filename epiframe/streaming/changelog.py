@@ -54,6 +54,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+
+
 SNAPSHOTS = "_snapshots"
 
 
@@ -110,8 +116,10 @@ def _has_batches(spark: SparkSession, root: str) -> bool:
     return any(name.startswith(f"{BATCH_COLUMN}=") for name in _children(spark, root))
 
 
-def write_snapshot(spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], batch_id: int) -> None:
-    """Writes the latest row of every key, through batch ``batch_id``, as a snapshot of the log.
+def write_snapshot(
+    spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], batch_id: int, first_by: str | None = None
+) -> None:
+    """Writes the latest row of every key (or the first by ``first_by``), through batch ``batch_id``, as a snapshot of the log.
 
     It reads the previous snapshot and the batches up to this one, never the
     folder it writes, so a repeated call after a stop writes the same rows.
@@ -119,7 +127,7 @@ def write_snapshot(spark: SparkSession, root: str, schema: StructType | str, key
     skips the row groups of other keys by their min/max statistics.
     """
     logged = read_all(spark, root, schema, before=batch_id + 1)
-    latest = latest_of(logged, keys, schema).sortWithinPartitions(*keys)
+    latest = latest_of(logged, keys, schema, first_by).sortWithinPartitions(*keys)
     latest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOTS}/upto={int(batch_id)}")
 
 
@@ -132,16 +140,20 @@ def write_batch_and_snapshot(
         write_snapshot(df.sparkSession, root, schema, keys, batch_id)
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str]) -> DataFrame:
-    """The row of the latest batch for every key; NULL keys equal each other."""
-    return latest_of(read_all(spark, root, schema), keys, schema)
+def read_latest(
+    spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], first_by: str | None = None
+) -> DataFrame:
+    """The row of the latest batch (or the first by ``first_by``) for every key; NULL keys equal each other."""
+    return latest_of(read_all(spark, root, schema), keys, schema, first_by)
 
 
-def latest_of(logged: DataFrame, keys: Sequence[str], schema: StructType | str) -> DataFrame:
-    """Of logged rows (with ``batch_id``), the row of the latest batch for every key."""
+def latest_of(logged: DataFrame, keys: Sequence[str], schema: StructType | str, first_by: str | None = None) -> DataFrame:
+    """Of logged rows (with ``batch_id``), the row of the latest batch, or of the smallest ``first_by``, for every key."""
     schema = as_struct(schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     if not values:
         return logged.select(*keys).distinct()
-    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__v"))
+    row = F.struct(*values)
+    chosen = F.min_by(row, F.col(first_by)) if first_by else F.max_by(row, F.col(BATCH_COLUMN))
+    latest = logged.groupBy(*keys).agg(chosen.alias("__v"))
     return latest.select(*[F.col(f.name) if f.name in keys else F.col(f"__v.{f.name}") for f in schema.fields])

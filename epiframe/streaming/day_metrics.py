@@ -32,7 +32,7 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return ranked.where(F.col("__n") <= REACH).drop("__n")
 
 
-def maintain_day(spark: SparkSession, source: str, root: str, day: str, allowed, files_per_trigger: int = 1) -> None:
+def maintain_day(spark: SparkSession, source: str, root: str, day: str, allowed, files_per_trigger: int | None = 1) -> None:
     """Keeps each location's latest rows up to ``day`` current; a batch writes only the locations it has rows of.
 
     A batch that runs again after a stop reads the state before it, and so
@@ -41,8 +41,7 @@ def maintain_day(spark: SparkSession, source: str, root: str, day: str, allowed,
     state_root = f"{root}/latest_rows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        complete = filter_entities(drop_null_rows(batch), "country", allowed)
-        rows = complete.select(F.col("country").alias("location"), parse_date_strict("date").alias("date"), *ROW_COLUMNS[1:])
+        rows = batch.select(F.col("country").alias("location"), parse_date_strict("date").alias("date"), *ROW_COLUMNS[1:])
         rows = latest_rows(reports.up_to(rows, day)).persist()
         before = changelog.read_all(spark, state_root, STATE_SCHEMA, before=batch_id).join(rows.select("location").distinct(), "location", "left_semi")
         held = changelog.latest_of(before, ["location"], STATE_SCHEMA).select("location", F.inline("rows"))
@@ -50,7 +49,8 @@ def maintain_day(spark: SparkSession, source: str, root: str, day: str, allowed,
         changelog.write_batch_and_snapshot(merged, state_root, batch_id, STATE_SCHEMA, ["location"], changelog.SNAPSHOT_EVERY)
         rows.unpersist()
 
-    run_until_consumed(normalize_nan(file_stream(spark, source, files_per_trigger)), root, process, output_mode="append")
+    raw = normalize_nan(file_stream(spark, source, files_per_trigger)).select("country", *ROW_COLUMNS)
+    run_until_consumed(filter_entities(drop_null_rows(raw), "country", allowed), root, process)
 
 
 def stored_day(spark: SparkSession, root: str, day: str) -> DataFrame:

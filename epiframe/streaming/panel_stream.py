@@ -2,17 +2,19 @@
 rule counts, the repeated keys, the arrival lags and the CSV feed.
 
 Raw rows are read with the file stream source from a landing folder (or one
-file), oldest file first, ``files_per_trigger`` files per micro-batch; files
-land in ``seq`` order.  Each stream runs until the files present at start
+file), oldest file first, in micro-batches of ``files_per_trigger`` files or,
+without that number, of a size that grows with what has landed; files land in
+``seq`` order.  Each stream runs until the files present at start
 are consumed (``availableNow``) and keeps its progress under its own root:
 ``checkpoint/`` for Spark's offset, commit and state logs, and one change log
 (see ``changelog``) per maintained table.  Starting a stream again with the
 same root resumes after its last committed micro-batch.
 
-Keyed results are streaming aggregations in update mode, with their state in
-Spark's state store; every micro-batch logs the keys it changed, and a table
-is read as the latest logged row of every key.  Nothing is dropped for
-lateness: no watermark is set, because keep-first follows ``seq`` and
+Keyed results add up: every micro-batch logs the counts, or the first
+rows, of its own rows alone, and a table is read by combining what all batches
+logged for a key.  So a micro-batch costs what its rows cost, however many keys
+came before, and no executor holds the keys in memory.  Nothing is dropped
+for lateness: no watermark is set, because keep-first follows ``seq`` and
 rolling windows follow row order, not event time.
 """
 
@@ -20,12 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.functions.expressions import parse_date_strict
 from epiframe.operators import arrivals, metrics, quality
-from epiframe.operators.clean import CLEAN_COLUMNS, KEYS, REQUIRED, drop_null_rows, filter_entities
+from epiframe.operators.clean import CLEAN_COLUMNS, KEYS, clean_panel, content_copies, drop_null_rows, filter_entities, repeated_keys
 from epiframe.sources import csv_feed
 from epiframe.sources.panel import normalize_nan
 from epiframe.streaming import changelog
@@ -43,7 +44,7 @@ RULE_KEY_SCHEMA = (
     "population_positive bigint, new_cases_non_negative bigint"
 )
 CONTENT_SCHEMA = (
-    "country string, date string, content_hash string, copies bigint, first_seq bigint, last_seq bigint"
+    "country string, date string, content struct<a: bigint, b: bigint>, copies bigint, first_seq bigint, last_seq bigint"
 )
 LATE_SCHEMA = "country string, rows bigint, late_rows bigint, max_lag_days bigint"
 INGEST_SCHEMA = (
@@ -53,39 +54,43 @@ INGEST_SCHEMA = (
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line string"
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 
+#: A micro-batch takes at least this much of what has landed, in stored bytes, or a fourth of all of it.
+BATCH_BYTES = 1 << 30
+MOST_BATCHES = 4
+
 
 # --- running a stream -----------------------------------------------------------
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
     """A Parquet landing folder (or one file in a folder) as a stream, oldest file first.
 
+    With ``None`` for ``files_per_trigger``, a micro-batch takes
+    ``BATCH_BYTES`` or a ``MOST_BATCHES``-th of the folder, whichever is more.
+    Catching up with a long history then takes a few large micro-batches, and
+    work that reads the stored table once for each of them stays in proportion
+    to the table.
+
     The schema is taken from what has landed.  A single file is streamed as
     its folder filtered to that file name, since the file source watches
     folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", max(BATCH_BYTES, -(-changelog.stored_bytes(spark, path) // MOST_BATCHES)))
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if changelog.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def run_until_consumed(
-    stream: DataFrame,
-    root: str,
-    process: Callable[[DataFrame, int], None],
-    output_mode: str = "update",
-) -> None:
+def run_until_consumed(stream: DataFrame, root: str, process: Callable[[DataFrame, int], None]) -> None:
     """Runs ``stream`` into ``process`` until the input present at start is consumed."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
@@ -99,24 +104,6 @@ def run_until_consumed(
 # --- clean table and rolling metrics ------------------------------------------------
 
 
-def first_complete_rows(raw: DataFrame, allowed) -> DataFrame:
-    """Per (country, date): the complete row of the smallest ``seq`` seen so far, as a streaming aggregate."""
-    kept = filter_entities(drop_null_rows(raw, REQUIRED), "country", allowed)
-    row = F.struct("seq", "new_cases", "people_vaccinated", "population")
-    return kept.groupBy(*KEYS).agg(F.min_by(row, F.col("seq")).alias("r"))
-
-
-def as_clean_rows(firsts: DataFrame) -> DataFrame:
-    return firsts.select(
-        F.col("country").alias("location"),
-        parse_date_strict("date").alias("date"),
-        F.col("r.new_cases").alias("new_cases"),
-        F.col("r.people_vaccinated").alias("people_vaccinated"),
-        F.col("r.population").alias("population"),
-        F.col("r.seq").alias("seq"),
-    )
-
-
 def recompute_metrics(clean_root: str, changed: DataFrame) -> DataFrame:
     """Metric rows whose windows may have changed: per changed location, from its earliest changed date on.
 
@@ -132,7 +119,7 @@ def recompute_metrics(clean_root: str, changed: DataFrame) -> DataFrame:
     )
     logged = changelog.read_all(spark, clean_root, CLEAN_SCHEMA)
     logged = logged.join(since.select("location"), "location", "left_semi")
-    series = changelog.latest_of(logged, ["location", "date"], CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    series = changelog.latest_of(logged, ["location", "date"], CLEAN_SCHEMA, first_by="seq").select(*CLEAN_COLUMNS)
     growth = metrics.growth_factor_7d(series).withColumn(
         "incidence_7d", metrics.rolling_mean(metrics.rate_per_population("new_cases", "population"))
     )
@@ -146,7 +133,7 @@ def maintain_panel(
     source: str,
     root: str,
     allowed,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     snapshot_every: int = changelog.SNAPSHOT_EVERY,
 ) -> None:
     """Keeps the clean table and both rolling metrics current over the landed raw rows."""
@@ -155,22 +142,22 @@ def maintain_panel(
     keys = ["location", "date"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(as_clean_rows(batch), clean_root, batch_id)
+        changelog.write_batch(clean_panel(batch, None, keep_seq=True), clean_root, batch_id)
         stored = spark.read.schema(changelog.as_struct(CLEAN_SCHEMA)).parquet(
             f"{clean_root}/{changelog.BATCH_COLUMN}={int(batch_id)}"
         )
         metric_rows = recompute_metrics(clean_root, stored)
         changelog.write_batch_and_snapshot(metric_rows, metric_root, batch_id, METRIC_SCHEMA, keys, snapshot_every)
         if snapshot_every > 0 and batch_id > 0 and batch_id % snapshot_every == 0:
-            changelog.write_snapshot(spark, clean_root, CLEAN_SCHEMA, keys, batch_id)
+            changelog.write_snapshot(spark, clean_root, CLEAN_SCHEMA, keys, batch_id, first_by="seq")
 
-    raw = normalize_nan(file_stream(spark, source, files_per_trigger))
-    run_until_consumed(first_complete_rows(raw, allowed), root, process)
+    raw = normalize_nan(file_stream(spark, source, files_per_trigger)).select("seq", *KEYS, *CLEAN_COLUMNS[2:])
+    run_until_consumed(filter_entities(drop_null_rows(raw), "country", allowed), root, process)
 
 
 def stored_clean(spark: SparkSession, root: str) -> DataFrame:
-    latest = changelog.read_latest(spark, f"{root}/clean", CLEAN_SCHEMA, ["location", "date"])
-    return latest.select(*CLEAN_COLUMNS)
+    firsts = changelog.read_latest(spark, f"{root}/clean", CLEAN_SCHEMA, ["location", "date"], first_by="seq")
+    return firsts.select(*CLEAN_COLUMNS)
 
 
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -199,80 +186,59 @@ def fixed_day(spark: SparkSession, root: str, as_of: str | None) -> str:
     return spark.read.parquet(f"{path}").first().as_of
 
 
-def _log_process(target: str, schema: str, keys: list[str], snapshot_every: int = changelog.SNAPSHOT_EVERY) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that logs the changed keys, with a snapshot every ``snapshot_every`` batches."""
+def log_parts(stream: DataFrame, root: str, count: Callable[[DataFrame], DataFrame]) -> None:
+    """Logs what ``count`` finds in the rows of each micro-batch, under a folder of its own with the stream's progress."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch_and_snapshot(batch, target, batch_id, schema, keys, snapshot_every)
+        changelog.write_batch(count(batch), f"{root}/parts/log", batch_id)
 
-    return process
+    run_until_consumed(stream, f"{root}/parts", process)
 
 
-def maintain_rule_counts(spark: SparkSession, source: str, root: str, as_of: str, files_per_trigger: int = 1) -> None:
-    """Per-key copies and row-rule counts over the landed raw rows."""
-    raw = normalize_nan(file_stream(spark, source, files_per_trigger))
-    per_key = quality.key_rule_counts(raw, as_of).select(
-        *[F.col(f.name).cast(f.dataType) for f in changelog.as_struct(RULE_KEY_SCHEMA).fields]
-    )
-    run_until_consumed(per_key, root, _log_process(f"{root}/keys", RULE_KEY_SCHEMA, list(KEYS)))
+def logged_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    return changelog.read_all(spark, f"{root}/parts/log", schema)
 
 
-def stored_rule_summary(spark: SparkSession, root: str) -> DataFrame:
-    per_key = changelog.read_latest(spark, f"{root}/keys", RULE_KEY_SCHEMA, list(KEYS))
-    return quality.rule_summary(per_key)
+def total(name: str) -> Column:
+    return F.sum(name).cast("bigint").alias(name)
 
 
-def content_hash(df: DataFrame, ignore: tuple[str, ...] = ("seq", "fetched_at")) -> F.Column:
-    """SHA-256 of a row's stored values outside ``ignore``: equal rows, NaN included, hash equally.
+def maintain_rule_counts(spark: SparkSession, source: str, root: str, as_of: str, files_per_trigger: int | None = 1) -> None:
+    """Per-key copies and row-rule counts over the landed raw rows."""
+    raw = normalize_nan(file_stream(spark, source, files_per_trigger)).select(*KEYS, "population", "new_cases")
+    log_parts(raw, root, lambda batch: quality.key_rule_counts(batch, as_of))
 
-    Adding 0.0 to every floating column makes -0.0 and 0.0 one value, as
-    grouping does; NULL and NaN stay distinct.
-    """
-    cols = []
-    for f in df.schema.fields:
-        if f.name in ignore:
-            continue
-        c = F.col(f"`{f.name}`")
-        cols.append((c + F.lit(0.0)).alias(f.name) if f.dataType.typeName() in ("double", "float") else c)
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+
+def stored_rule_summary(spark: SparkSession, root: str) -> DataFrame:
+    counts = [f.name for f in changelog.as_struct(RULE_KEY_SCHEMA).fields if f.name not in KEYS]
+    return quality.rule_summary(logged_parts(spark, root, RULE_KEY_SCHEMA).groupBy(*KEYS).agg(*map(total, counts)))
 
 
-def maintain_duplicate_keys(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> None:
+def maintain_duplicate_keys(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = 1) -> None:
     """Per (country, date, row content): copies and the first and last seq over the landed raw rows."""
-    stored = file_stream(spark, source, files_per_trigger)
-    grouped = stored.withColumn("content_hash", content_hash(stored)).groupBy(*KEYS, "content_hash").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
-    )
-    run_until_consumed(grouped, root, _log_process(f"{root}/contents", CONTENT_SCHEMA, [*KEYS, "content_hash"]))
+    log_parts(file_stream(spark, source, files_per_trigger), root, content_copies)
 
 
 def stored_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    contents = changelog.read_latest(spark, f"{root}/contents", CONTENT_SCHEMA, [*KEYS, "content_hash"])
-    per_key = contents.groupBy(*KEYS).agg(
-        F.sum("copies").cast("bigint").alias("copies"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-    )
-    return per_key.where(F.col("copies") > 1).select(
-        *KEYS, "copies", "first_seq", "last_seq", (F.col("copies") - F.col("distinct_rows")).cast("bigint").alias("exact_copies")
-    )
+    contents = logged_parts(spark, root, CONTENT_SCHEMA).groupBy(*KEYS, "content")
+    return repeated_keys(contents.agg(total("copies"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")))
 
 
-def maintain_late_arrivals(spark: SparkSession, source: str, root: str, lag_days: int, files_per_trigger: int = 1) -> None:
+def maintain_late_arrivals(spark: SparkSession, source: str, root: str, lag_days: int, files_per_trigger: int | None = 1) -> None:
     """Per-country row counts, late rows and largest lag over the landed raw rows."""
-    raw = file_stream(spark, source, files_per_trigger)
-    run_until_consumed(arrivals.late_arrivals(raw, lag_days), root, _log_process(f"{root}/countries", LATE_SCHEMA, ["country"]))
+    raw = file_stream(spark, source, files_per_trigger).select(*KEYS, "fetched_at")
+    log_parts(raw, root, lambda batch: arrivals.late_arrivals(batch, lag_days))
 
 
 def stored_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return changelog.read_latest(spark, f"{root}/countries", LATE_SCHEMA, ["country"])
+    countries = logged_parts(spark, root, LATE_SCHEMA).groupBy("country")
+    return countries.agg(total("rows"), total("late_rows"), F.max("max_lag_days").alias("max_lag_days"))
 
 
 # --- the CSV feed ------------------------------------------------------------------
 
 
-def maintain_feed(spark: SparkSession, source: str, root: str, files_per_trigger: int = 1) -> None:
+def maintain_feed(spark: SparkSession, source: str, root: str, files_per_trigger: int | None = 1) -> None:
     """Parses landed CSV lines as they arrive into accepted rows and quarantined lines.
 
     A file's header is kept in a header log when it arrives; data lines are
@@ -296,7 +262,7 @@ def maintain_feed(spark: SparkSession, source: str, root: str, files_per_trigger
         changelog.write_batch(csv_feed.ingest_csv_lines(todo, heads), f"{root}/accepted", batch_id)
         changelog.write_batch(csv_feed.quarantine_lines(todo, heads), f"{root}/quarantine", batch_id)
 
-    run_until_consumed(file_stream(spark, source, files_per_trigger), root, process, output_mode="append")
+    run_until_consumed(file_stream(spark, source, files_per_trigger), root, process)
 
 
 def stored_feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

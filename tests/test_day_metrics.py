@@ -57,5 +57,5 @@ def test_any_batches_and_restarts(spark, tmp_path, cuts):
 def test_equals_the_batch_job(spark, data_root, tmp_path, scale):
     tables = tmp_path / "tables"
     land(data_root / scale / "country_days.parquet", tables / "country_days.parquet", "seq")
-    got = stream_jobs.stream_metrics_on_date(spark, str(tables), allowed=None, root=str(tmp_path / "state"))
+    got = stream_jobs.stream_metrics_on_date(spark, str(tables), allowed=None, root=str(tmp_path / "state"), files_per_trigger=1)
     assert spark_rows(got) == spark_rows(panel_jobs.metrics_on_date(spark, str(data_root / scale), allowed=None))

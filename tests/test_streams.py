@@ -3,6 +3,7 @@ micro-batches and across a restart, give the batch jobs' results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 from pathlib import Path
@@ -54,13 +55,13 @@ def test_panel_streams_equal_batch_jobs(spark, tables):
     src, landed, tmp = tables
     s = str(src)
     root = str(tmp / "panel-state")
-    same(stream_jobs.stream_clean_panel(spark, str(landed), root=root), panel_jobs.clean_panel(spark, s))
-    same(stream_jobs.stream_incidence_7d(spark, str(landed), root=root), panel_jobs.incidence_7d(spark, s))
-    same(stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root), panel_jobs.growth_factor_7d(spark, s))
-    same(stream_jobs.stream_input_rule_counts(spark, str(landed), as_of="2025-12-31", root=str(tmp / "rules")),
+    same(stream_jobs.stream_clean_panel(spark, str(landed), root=root, files_per_trigger=1), panel_jobs.clean_panel(spark, s))
+    same(stream_jobs.stream_incidence_7d(spark, str(landed), root=root, files_per_trigger=1), panel_jobs.incidence_7d(spark, s))
+    same(stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root, files_per_trigger=1), panel_jobs.growth_factor_7d(spark, s))
+    same(stream_jobs.stream_input_rule_counts(spark, str(landed), as_of="2025-12-31", root=str(tmp / "rules"), files_per_trigger=1),
          panel_jobs.check_input(spark, s, as_of="2025-12-31"))
-    same(stream_jobs.stream_duplicate_keys(spark, str(landed), root=str(tmp / "dups")), panel_jobs.duplicate_key_groups(spark, s))
-    same(stream_jobs.stream_late_arrivals(spark, str(landed), root=str(tmp / "late")), panel_jobs.late_arrivals_by_location(spark, s))
+    same(stream_jobs.stream_duplicate_keys(spark, str(landed), root=str(tmp / "dups"), files_per_trigger=1), panel_jobs.duplicate_key_groups(spark, s))
+    same(stream_jobs.stream_late_arrivals(spark, str(landed), root=str(tmp / "late"), files_per_trigger=1), panel_jobs.late_arrivals_by_location(spark, s))
 
 
 @pytest.mark.parametrize("tables", ["odd"], indirect=True)
@@ -79,13 +80,13 @@ def test_restart_resumes_and_rerun_changes_nothing(spark, data_root, tmp_path):
     raw = landed / "country_days.parquet"
     root = str(tmp_path / "state")
     land(src / "country_days.parquet", raw, "seq", upto=2)
-    first = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root)
+    first = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root, files_per_trigger=1)
     _, half = spark_rows(first)
     assert half  # the first two files already hold clean rows
     land(src / "country_days.parquet", raw, "seq")
-    resumed = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root)
+    resumed = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root, files_per_trigger=1)
     same(resumed, panel_jobs.growth_factor_7d(spark, str(src)))
-    again = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root)
+    again = stream_jobs.stream_growth_factor_7d(spark, str(landed), root=root, files_per_trigger=1)
     assert spark_rows(again) == spark_rows(resumed)
 
 
@@ -103,6 +104,38 @@ def test_snapshots_keep_results_equal(spark, tables):
     same(metrics.drop("incidence_7d"), panel_jobs.growth_factor_7d(spark, str(src)))
 
 
+def made_panel(copies: int) -> list[tuple]:
+    """Rows made up for the test: ``copies`` reports of each of four days of one country, cases differing in the last one."""
+    rows = [("A", f"2021-01-0{d}", 5.0 * d + (i == copies - 1), 1.0, 100.0, dt.datetime(2021, 1, 20)) for i in range(copies) for d in range(1, 5)]
+    return [(i, *r) for i, r in enumerate(rows)]
+
+
+MADE_SCHEMA = "seq long, country string, date string, new_cases double, people_vaccinated double, population double, fetched_at timestamp"
+
+
+def test_a_micro_batch_logs_its_own_rows_only(spark, tmp_path):
+    from epiframe.streaming import panel_stream
+
+    source, rows = str(tmp_path / "landing"), made_panel(6)
+    for i in range(6):
+        spark.createDataFrame(rows[4 * i : 4 * i + 4], MADE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    streams = {
+        "rules": lambda root: panel_stream.maintain_rule_counts(spark, source, root, "2021-01-03"),
+        "keys": lambda root: panel_stream.maintain_duplicate_keys(spark, source, root),
+    }
+    for name, run in streams.items():
+        root = str(tmp_path / name)
+        run(root)
+        logged = spark.read.parquet(f"{root}/parts/log")
+        assert logged.groupBy("batch_id").agg(F.max("copies"), F.count("*")).distinct().count() == 6
+        assert logged.agg(F.max("copies")).first()[0] == 1
+        assert not (tmp_path / name / "parts" / "checkpoint" / "state").exists()
+    repeated = panel_stream.stored_duplicate_keys(spark, str(tmp_path / "keys")).collect()
+    assert sorted((r.date[-1], r.copies, r.first_seq, r.last_seq, r.exact_copies) for r in repeated) == [(str(d), 6, d - 1, 19 + d, 4) for d in range(1, 5)]
+    affected = {r.rule: r.affected_rows for r in panel_stream.stored_rule_summary(spark, str(tmp_path / "rules")).collect()}
+    assert affected["no_future_dates"] == 6 and affected["unique_key"] == 24
+
+
 def test_metrics_are_recomputed_from_the_changed_day_on(spark, tmp_path):
     # Rows made up for the test: two logged batches, the second changing one
     # day of "A" and adding a NULL-date row of "B".
