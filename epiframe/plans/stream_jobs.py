@@ -63,7 +63,7 @@ def stream_metrics_on_date(
     return day_metrics.stored_day(spark, root, day)
 
 
-def stream_input_rule_counts(spark: SparkSession, tables_dir: str, as_of: str | None = None, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_input_rule_counts(spark: SparkSession, tables_dir: str, as_of: str | None = None, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The five input rules over the streamed raw rows, with ``as_of`` fixed for the whole stream."""
     source = table_path(tables_dir, "country_days")
     root = root or stream_root(spark, "input_rules", source, as_of or "")
