@@ -35,7 +35,7 @@ def _panel(spark: SparkSession, tables_dir: str, allowed, root: str | None, file
     return root
 
 
-def stream_clean_panel(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_clean_panel(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The clean table maintained over the streamed raw rows."""
     return panel_stream.stored_clean(spark, _panel(spark, tables_dir, allowed, root, files_per_trigger))
 
