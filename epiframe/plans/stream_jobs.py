@@ -40,7 +40,7 @@ def stream_clean_panel(spark: SparkSession, tables_dir: str, allowed=panel_jobs.
     return panel_stream.stored_clean(spark, _panel(spark, tables_dir, allowed, root, files_per_trigger))
 
 
-def stream_incidence_7d(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_incidence_7d(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """7-row incidence maintained over the streamed raw rows; late rows revise later windows."""
     stored = panel_stream.stored_metrics(spark, _panel(spark, tables_dir, allowed, root, files_per_trigger))
     return stored.select("date", F.col("location").alias("country"), "incidence_7d")

@@ -136,6 +136,19 @@ def test_a_micro_batch_logs_its_own_rows_only(spark, tmp_path):
     assert affected["no_future_dates"] == 6 and affected["unique_key"] == 24
 
 
+def test_a_landed_history_takes_few_micro_batches(spark, tmp_path, monkeypatch):
+    from epiframe.streaming import panel_stream
+
+    monkeypatch.setattr(panel_stream, "BATCH_BYTES", 1)
+    tables, rows = tmp_path / "tables", made_panel(12)
+    for i in range(12):
+        spark.createDataFrame(rows[4 * i : 4 * i + 4], MADE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tables / "country_days.parquet"))
+    root = tmp_path / "state"
+    got = spark_rows(stream_jobs.stream_incidence_7d(spark, str(tables), allowed=None, root=str(root)))
+    assert got == spark_rows(panel_jobs.incidence_7d(spark, str(tables), allowed=None))
+    assert 2 <= len([f for f in (root / "checkpoint" / "commits").iterdir() if f.name.isdigit()]) <= 5
+
+
 def test_metrics_are_recomputed_from_the_changed_day_on(spark, tmp_path):
     # Rows made up for the test: two logged batches, the second changing one
     # day of "A" and adding a NULL-date row of "B".
