@@ -46,7 +46,7 @@ def stream_incidence_7d(spark: SparkSession, tables_dir: str, allowed=panel_jobs
     return stored.select("date", F.col("location").alias("country"), "incidence_7d")
 
 
-def stream_growth_factor_7d(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_growth_factor_7d(spark: SparkSession, tables_dir: str, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Weekly growth factor and flags maintained over the streamed raw rows."""
     stored = panel_stream.stored_metrics(spark, _panel(spark, tables_dir, allowed, root, files_per_trigger))
     return stored.drop("incidence_7d")
