@@ -100,6 +100,6 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str, root: str | None =
     return panel_stream.stored_feed(spark, _feed(spark, tables_dir, root, files_per_trigger))[0]
 
 
-def stream_feed_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_feed_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """The quarantine side output of the streamed CSV feed."""
     return panel_stream.stored_feed(spark, _feed(spark, tables_dir, root, files_per_trigger))[1]
