@@ -53,7 +53,7 @@ def stream_growth_factor_7d(spark: SparkSession, tables_dir: str, allowed=panel_
 
 
 def stream_metrics_on_date(
-    spark: SparkSession, tables_dir: str, day: str = panel_jobs.DEFAULT_DAY, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = 1,
+    spark: SparkSession, tables_dir: str, day: str = panel_jobs.DEFAULT_DAY, allowed=panel_jobs.DEFAULT, root: str | None = None, files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Incidence and growth factor on ``day``, kept current over the streamed raw rows; day and names are fixed for a stream."""
     source = table_path(tables_dir, "country_days")
