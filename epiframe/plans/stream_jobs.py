@@ -80,7 +80,7 @@ def stream_duplicate_keys(spark: SparkSession, tables_dir: str, root: str | None
     return panel_stream.stored_duplicate_keys(spark, root)
 
 
-def stream_late_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = arrivals.LAG_DAYS, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = arrivals.LAG_DAYS, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Per country, running counts of rows landing more than ``lag_days`` after their date."""
     source = table_path(tables_dir, "country_days")
     root = root or stream_root(spark, "late_arrivals", source, str(lag_days))
