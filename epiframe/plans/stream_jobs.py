@@ -95,7 +95,7 @@ def _feed(spark: SparkSession, tables_dir: str, root: str | None, files_per_trig
     return root
 
 
-def stream_feed_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Landed CSV lines parsed into panel rows as they arrive."""
     return panel_stream.stored_feed(spark, _feed(spark, tables_dir, root, files_per_trigger))[0]
 
