@@ -84,6 +84,12 @@ def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return words, sizes, np.repeat(np.frombuffer(row.training, bool), sizes), pair_hashes(words, sizes)[1]
 
 
+def sorted_distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes in order, by one sort, which is faster here than ``np.unique``."""
+    found = np.sort(hashes)
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
 def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
@@ -99,8 +105,10 @@ def corpus_counts(packed: DataFrame, ranges: int) -> DataFrame:
             for row in batch.itertuples(index=False):
                 words, _, training, pairs = unpack(row)
                 for unit, hashes in enumerate((words, pairs)):
-                    distinct, places = np.unique(hashes, return_inverse=True)
-                    counts = np.bincount(places, weights=training, minlength=len(distinct)).astype(np.int32)
+                    distinct = sorted_distinct(hashes)
+                    learned, times = np.unique(hashes[training], return_counts=True)
+                    counts = np.zeros(len(distinct), np.int32)
+                    counts[np.searchsorted(distinct, learned)] = times
                     parts, starts = np.unique(range_of(distinct, ranges), return_index=True)
                     cuts = np.append(starts, len(distinct))
                     yield pd.DataFrame({
@@ -123,14 +131,24 @@ def corpus_counts(packed: DataFrame, ranges: int) -> DataFrame:
     return sent.groupBy("unit", "part").applyInPandas(add, "block long, unit int, part long, totals binary")
 
 
-def word_counts(row) -> tuple[np.ndarray, ...]:
-    """Sizes, training marks, and for each word of a block the counts of itself, of the word before and of both."""
+def word_counts(row, slice_words: int = 1 << 18) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of a block, in slices of whole texts: ids, sizes, and for each word its training mark and the counts of itself, of the word before and of both.
+
+    Only the distinct words and pairs are held for the whole block.
+    """
     words, sizes, training, pairs = unpack(row)
-    parts = {unit: b"".join(t["totals"] for t in sorted((t for t in row.totals if t["unit"] == unit), key=lambda t: t["part"])) for unit in (0, 1)}
-    own, places = np.frombuffer(parts[0], np.int64), np.unique(words, return_inverse=True)
-    both = np.frombuffer(parts[1], np.int64)[np.unique(pairs, return_inverse=True)[1]]
-    before = own[np.searchsorted(places[0], pair_hashes(words, sizes)[0])]
-    return sizes, training, own[places[1]], before, both
+    totals = [np.frombuffer(b"".join(t["totals"] for t in sorted((t for t in row.totals if t["unit"] == unit), key=lambda t: t["part"])), np.int64) for unit in (0, 1)]
+    distinct = sorted_distinct(words), sorted_distinct(pairs)
+    ends = np.cumsum(sizes)
+    texts = np.append(np.flatnonzero(np.diff(ends // slice_words, prepend=0)), len(sizes))
+    for first, last in zip(np.append(0, texts), texts):
+        if first == last:
+            continue
+        part = slice(ends[first] - sizes[first], ends[last - 1])
+        own, both = (t[np.searchsorted(d, hashes[part])] for t, d, hashes in zip(totals, distinct, (words, pairs)))
+        # A text's first word follows the end mark, which is also every text's last word.
+        before = np.append(own[-1], own[:-1])
+        yield row.ids[first:last], sizes[first:last], training[part], own, before, both
 
 
 def frequency_class(count: np.ndarray) -> np.ndarray:
@@ -187,12 +205,12 @@ def _scored(packed: DataFrame, key: str, range_pairs: int) -> DataFrame:
     def held_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                _, train, own, before, both = word_counts(row)
-                own, before, both = own[train] - 1, before[train] - 1, both[train] - 1
-                level = lambda part, whole: np.where(part > 0, np.round(STEPS * np.log2(np.maximum(part, 1) / np.maximum(whole, 1))), 1).astype(np.int64)
-                cells = np.stack([frequency_class(before), level(both, before), level(own, total - 1)])
-                found, counts = np.unique(cells, axis=1, return_counts=True)
-                yield pd.DataFrame({"class": found[0], "pair": found[1], "word": found[2], "n": counts})
+                for _, _, train, own, before, both in word_counts(row):
+                    own, before, both = own[train] - 1, before[train] - 1, both[train] - 1
+                    level = lambda part, whole: np.where(part > 0, np.round(STEPS * np.log2(np.maximum(part, 1) / np.maximum(whole, 1))), 1).astype(np.int64)
+                    cells = np.stack([frequency_class(before), level(both, before), level(own, total - 1)])
+                    found, counts = np.unique(cells, axis=1, return_counts=True)
+                    yield pd.DataFrame({"class": found[0], "pair": found[1], "word": found[2], "n": counts})
 
     cells = joined.mapInPandas(held_out, "class long, pair long, word long, n long").groupBy("class", "pair", "word").agg(F.sum("n")).collect()
     table = np.array([tuple(c) for c in cells], float).reshape(-1, 4)
@@ -203,15 +221,15 @@ def _scored(packed: DataFrame, key: str, range_pairs: int) -> DataFrame:
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                sizes, _, own, before, both = word_counts(row)
-                mix = weights[frequency_class(before)]
-                chances = mix[:, 0] * both / np.maximum(before, 1) + mix[:, 1] * own / max(total, 1) + mix[:, 2] * even
-                base = np.log10((own + 0.1) / (total + 0.1 * (vocabulary + 1)))
-                starts = np.cumsum(sizes) - sizes
-                yield pd.DataFrame({
-                    "id": pd.array(list(row.ids), "Int64"), "n_tokens": sizes, "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
-                    "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chances), starts),
-                })
+                for ids, sizes, _, own, before, both in word_counts(row):
+                    mix = weights[frequency_class(before)]
+                    chances = mix[:, 0] * both / np.maximum(before, 1) + mix[:, 1] * own / max(total, 1) + mix[:, 2] * even
+                    base = np.log10((own + 0.1) / (total + 0.1 * (vocabulary + 1)))
+                    starts = np.cumsum(sizes) - sizes
+                    yield pd.DataFrame({
+                        "id": pd.array(list(ids), "Int64"), "n_tokens": sizes, "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
+                        "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chances), starts),
+                    })
 
     scored = joined.mapInPandas(judge, "id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

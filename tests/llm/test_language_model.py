@@ -6,9 +6,12 @@ import math
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
+from epiframe.llm import language_model
 from epiframe.llm.language_model import log_probabilities
 
 
@@ -46,3 +49,19 @@ def test_without_training_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False), (None, None, False)], "doc_id long, text string, training boolean")
     assert sorted(r.n_tokens for r in log_probabilities(docs).collect()) == [1, 3]
     assert log_probabilities(docs.limit(0)).count() == 0
+
+
+def test_blocks_are_counted_in_slices_of_whole_texts():
+    texts = ["a b a", "", "b a b a c", "c", "a a"]
+    hashed = [language_model.hashed_words(t) for t in texts]
+    words, sizes = np.concatenate(hashed), np.array([len(h) for h in hashed])
+    before, pairs = language_model.pair_hashes(words, sizes)
+    totals = [{"unit": u, "part": 0, "totals": np.unique(h, return_counts=True)[1].astype(np.int64).tobytes()} for u, h in enumerate((words, pairs))]
+    row = SimpleNamespace(words=words.tobytes(), sizes=sizes.tobytes(), training=np.ones(5, bool).tobytes(), ids=np.arange(5), totals=totals)
+    for most, slices in ((1, 5), (6, 3), (100, 1)):
+        found = list(language_model.word_counts(row, most))
+        assert len(found) == slices
+        ids, lengths, training, own, earlier, both = (np.concatenate(x) for x in zip(*found))
+        assert ids.tolist() == [0, 1, 2, 3, 4] and lengths.tolist() == sizes.tolist() and training.all()
+        for got, hashes, keys in ((own, words, words), (earlier, words, before), (both, pairs, pairs)):
+            assert got.tolist() == [int((hashes == k).sum()) for k in keys]
