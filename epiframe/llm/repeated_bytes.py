@@ -1,120 +1,119 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
 Two copies of a string of ``size`` bytes have the same smallest hash among
-their short grams.  So the corpus is cut into stretches of starting places
-with one such hash, and copies can only meet among stretches of equal hash.
-Stretches whose hash occurs once are
-done, unless a short phrase repeats right inside them.  Equal stretches are reduced to
-their first occurrence, because every later one is a copy as a whole.
-
-What is left is dealt into shards, and each shard's stretches are sorted by
-a suffix array of all of them together.  It is built column by column: each
-round puts one more symbol in front of every stretch, finds the places of the
-new suffixes from the Burrows-Wheeler transform, and updates the common
-prefixes of neighbours.  Neighbours that share ``size`` bytes are copies.
+their short grams, at the same place.  So the corpus is cut into stretches of
+starting places with one such gram, and copies can only meet among stretches
+of equal grams.  The grams' hashes are dealt into ranges, packed to a few
+bytes each, and only stretches whose hash occurs again are looked at further.
+
+Those are dealt into shards.  Equal stretches are reduced to their first
+occurrence, because every later one is a copy as a whole; this starts before
+they are sent.  What is left of a shard is sorted by a suffix array of all its
+stretches together, which is built by doubling: the order of strings of 16
+bytes follows from that of their halves, and so on up to ``size``.  Neighbours
+that share ``size`` bytes are copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import read, small_side, written
+from epiframe.llm.tables import read, written
 
 GRAM = 20
-#: Marks the front of a stretch; UTF-8 text has no such byte.
-FRONT = 255
-
-
-def body_of(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace")
+#: Starting places that are cut into stretches at once; their numbers take the last bits of a gram's hash.
+AT_ONCE = 1 << 19
+PLACE = np.uint64(2 * AT_ONCE - 1)
+#: A stretch of a text: its first starting place, the number of them, and its seed.
+STRETCH = np.dtype([("at", np.int32), ("n", np.int32), ("seed", np.int64)])
 
 
-def stretches(body: bytes, size: int) -> tuple[np.ndarray, ...]:
-    """Smallest gram hash, first place and number of places of each stretch of starting places, and whether one may repeat inside."""
-    data = np.frombuffer(body, np.uint8).astype(np.uint64)
-    places = len(data) - size + 1
-    if places < 1:
-        return (np.empty(0, np.int64),) * 4
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash for every ``GRAM`` bytes in a row."""
     factor, hashes, width, by_width = np.uint64(0x9E3779B97F4A7C15), data + np.uint64(1), 1, {}
     while width <= GRAM:
         by_width[width] = hashes
         hashes = hashes[:-width] * factor + hashes[width:] if len(hashes) > width else hashes[:0]
-        hashes = hashes ^ (hashes >> np.uint64(29))
+        hashes ^= hashes >> np.uint64(29)
         width *= 2
     grams = by_width[16][: len(data) - GRAM + 1] * factor + by_width[4][16:]
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
-    window, width, least = size - GRAM + 1, 1, grams
-    while width * 2 <= window:
-        least = np.minimum(least[:-width], least[width:])
+    return grams
+
+
+def stretches(bodies: list[bytes], size: int) -> tuple[np.ndarray, ...]:
+    """Of every stretch of starting places with one smallest gram: whose it is, first place, number of places, and the gram's hash."""
+    data, ends = np.frombuffer(b"".join(bodies), np.uint8), np.cumsum([len(b) for b in bodies])
+    places, window, firsts, seeds = len(data) - size + 1, size - GRAM + 1, [], []
+    if places < 1:
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+    for start in range(0, places, AT_ONCE):
+        grams = gram_hashes(data[start : start + AT_ONCE + size - 1].astype(np.uint64))
+        least, width = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), 1
+        while width * 2 <= window:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        least = np.minimum(least[: len(grams) - window + 1], least[window - width :])
+        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        firsts.append(first + start)
+        seeds.append(grams[least[first] & PLACE])
+    first, seed = np.concatenate(firsts), np.concatenate(seeds)
+    # Strings don't reach from one text into the next.
+    begins = np.append(0, ends[:-1])
+    cuts = np.unique(np.concatenate([first, begins, np.maximum(ends - size + 1, begins)]))
+    cuts = cuts[cuts < places]
+    owner = np.searchsorted(ends, cuts, side="right")
+    inside = cuts + size <= ends[owner]
+    counts, seed = np.diff(np.append(cuts, places)), seed[np.searchsorted(first, cuts, side="right") - 1]
+    # The smallest hashes are spread over all numbers again.
+    seed = (seed ^ (seed >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return owner[inside], (cuts - begins[owner])[inside], counts[inside], (seed ^ (seed >> np.uint64(32)))[inside]
+
+
+def ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct keys in order."""
+    order = np.argsort(keys)
+    found = keys[order]
+    out = np.empty(len(keys), np.uint64)
+    out[order] = np.cumsum(np.append(False, found[1:] != found[:-1]))
+    return out
+
+
+def suffix_order(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the starting places in the order of the ``size`` bytes there, and which have the same bytes as the one before.
+
+    Places with the same bytes stay in the order given.
+    """
+    keys, width = np.zeros(len(data) - 7, np.uint64), 8
+    for i in range(8):
+        keys = (keys << np.uint64(8)) | data[i : len(keys) + i]
+    ranked = ranks(keys)
+    while width * 2 <= size:
+        ranked = ranks((ranked[:-width] << np.uint64(32)) | ranked[width:])
         width *= 2
-    least = np.minimum(least[:places], least[window - width : window - width + places])
-    starts = np.concatenate([[0], np.flatnonzero(np.diff(least)) + 1])
-    counts = np.diff(np.append(starts, places))
-    pieces = -(-counts // window)
-    part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = np.repeat(starts, pieces) + part * window
-    # A string that starts again within a stretch has all its grams again at that short distance.
-    order = np.argsort(grams, kind="stable")
-    near = np.zeros(len(grams) + 1, np.int64)
-    near[order[:-1] + 1] = (grams[order[1:]] == grams[order[:-1]]) & (np.diff(order) < window)
-    near = np.cumsum(near)
-    again = np.logical_or.reduceat(near[window:] - near[:-window] == window, first)
-    return least[first].view(np.int64), first, np.minimum(window, np.repeat(starts + counts, pieces) - first), again
-
-
-def suffix_order(bodies: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes of all bodies in order: whose, how long, and the bytes shared with the one before, up to ``size``."""
-    m, lengths = len(bodies), np.array([len(b) for b in bodies])
-    joined = np.frombuffer(b"".join(bytes([FRONT]) + b for b in bodies), np.uint8)
-    ends = np.cumsum(lengths + 1) - 1
-    front, shared = joined[ends].copy(), np.zeros(m, np.uint8)
-    whose, long, at = np.arange(m, dtype=np.int32), np.zeros(m, np.int32), np.arange(m)
-    for turn in range(1, int(lengths.max()) + 1):
-        at = np.sort(at[front[at] != FRONT])
-        order = np.argsort(front, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        rank, symbol = place[at], front[at]
-        before, after = order[np.maximum(rank - 1, 0)], order[np.minimum(rank + 1, len(order) - 1)]
-        has_before, has_after = (rank > 0) & (front[before] == symbol), (rank < len(order) - 1) & (front[after] == symbol)
-        padded = np.append(shared, 0)
-
-        def least(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-            cuts = np.stack([low, high], axis=1).ravel()
-            return np.minimum(np.minimum.reduceat(padded, cuts)[::2].astype(np.int64) + 1, size) if len(cuts) else np.empty(0, np.int64)
-
-        with_before = np.where(has_before, least(np.where(has_before, before + 1, at), at + 1), 0)
-        with_after = np.where(has_after, least(np.where(has_after, at + 1, at), np.where(has_after, after, at) + 1), 0)
-        new, owner = m + rank, whose[at]
-        old = np.ones(len(front) + len(new), bool)
-        old[new] = False
-
-        def put(values: np.ndarray, added: np.ndarray) -> np.ndarray:
-            out = np.empty(len(old), values.dtype)
-            out[old], out[new] = values, added
-            return out
-
-        front, whose, long = put(front, joined[ends[owner] - turn]), put(whose, owner), put(long, np.full(len(new), turn, np.int32))
-        shared = put(shared, with_before)
-        inside = new + 1 < len(shared)
-        shared[new[inside] + 1] = with_after[inside]
-        at = new
-    return whose, long, shared
+    keys = (ranked[starts] << np.uint64(32)) | ranked[starts + size - width]
+    order = np.argsort(keys, kind="stable")
+    found = keys[order]
+    return order, np.append(False, found[1:] == found[:-1])
 
 
 def later_copies(bodies: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """(body, place) of every string of ``size`` bytes that also starts in an earlier body, or earlier in the same."""
-    whose, long, shared = suffix_order(bodies, size)
-    runs = np.flatnonzero(shared < size)
-    start = np.array([len(b) for b in bodies])[whose] - long
-    keys = whose.astype(np.int64) * (1 << 32) + start
-    first = np.repeat(np.minimum.reduceat(keys, runs), np.diff(np.append(runs, len(keys))))
-    later = keys != first
-    return whose[later], start[later]
+    lengths = np.array([len(b) for b in bodies], np.int64)
+    counts, begins = lengths - size + 1, np.cumsum(lengths) - lengths
+    if not len(bodies):
+        return (np.empty(0, np.int64),) * 2
+    whose = np.repeat(np.arange(len(bodies)), counts)
+    place = np.arange(len(whose)) - np.repeat(np.cumsum(counts) - counts, counts)
+    order, same = suffix_order(np.frombuffer(b"".join(bodies), np.uint8), begins[whose] + place, size)
+    later = np.sort(order[same])
+    return whose[later], place[later]
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -125,7 +124,7 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)]], axis=1)
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 100, shard_stretches: int = 10_000, broadcast_rows: int = 2_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 100, shard_stretches: int = 50_000, range_stretches: int = 2_000_000) -> DataFrame:
     """One row per input row: the key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the remaining bytes).
 
     A byte goes if a string of ``size`` (at least 32) bytes around it also
@@ -133,61 +132,89 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     strings are judged on the input.  Null texts are empty.  Rows that repeat
     a key are told apart by their text's checksum; a null key comes first.
     """
-    marked = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.crc32(F.coalesce(F.col(text), F.lit(""))).alias("sum"))
-    marked = marked.withColumn("key", F.coalesce("id", F.lit(-(1 << 63))))
-
-    @F.pandas_udf("array<struct<seed:long,at:int,n:int,again:boolean>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        names = ("seed", "at", "n", "again")
-        return pd.Series([[dict(zip(names, s)) for s in zip(*(x.tolist() for x in stretches(body_of(t), size)))] for t in texts])
-
-    placed = written(marked.select("key", "sum", F.explode(cut("text")).alias("s")).select("key", "sum", "s.*"), "stretches")
-    repeated = placed.groupBy("seed").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("seed")
-    wanted = written(placed.join(repeated, "seed").groupBy("key", "sum").agg(F.collect_list(F.struct("seed", "at", "n", "again")).alias("wanted")), "repeated-stretches")
-
-    @F.pandas_udf("array<struct<seed:long,at:int,again:boolean,body:binary>>")
-    def bodies(texts: pd.Series, asked: pd.Series) -> pd.Series:
-        out = []
-        for t, stretch in zip(texts, asked):
-            data = body_of(t)
-            out.append([{"seed": s["seed"], "at": s["at"], "again": s["again"], "body": data[s["at"] : s["at"] + s["n"] + size - 1]} for s in stretch])
-        return pd.Series(out)
-
-    # Few texts have repeats: a list of them that is small enough keeps the others out of the shuffle.
-    listed = small_side(wanted.select("key", "sum"), broadcast_rows)
-    concerned = marked.join(listed, ["key", "sum"], "left_semi")
-    pieces = concerned.join(wanted, ["key", "sum"]).select("key", "sum", F.explode(bodies("text", "wanted")).alias("p")).select("key", "sum", "p.*")
-    pieces = written(pieces, "stretch-bodies")
-    first = written(pieces.groupBy("seed", "body").agg(F.min(F.struct("key", "sum", "at")).alias("first"), F.max("again").alias("again")), "first-stretches")
-    copies = pieces.join(first, ["seed", "body"]).where(F.struct("key", "sum", "at") != F.col("first"))
-    copies = copies.select("key", "sum", F.col("at").alias("start"), (F.col("at") + F.length("body")).alias("end"))
+    body = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    marked = docs.select(F.col(key).alias("id"), F.coalesce(F.col(key), F.lit(-(1 << 63))).alias("key"), F.crc32(body).alias("sum"), body.alias("body"))
+    expected = 2 * (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // (size - GRAM + 2)
+    ranges, shards = expected // range_stretches + 1, expected // shard_stretches + 1
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, sums = batch["key"].to_numpy(np.int64), batch["sum"].to_numpy(np.int64)
+            owner, at, n, seed = stretches(batch["body"].to_list(), size)
+            part = ((seed >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            for number, chosen in zip(found.tolist(), np.split(order, starts[1:])):
+                whose, texts = np.unique(owner[chosen], return_inverse=True)
+                columns = {"keys": keys[whose], "sums": sums[whose].astype(np.uint32), "texts": texts.astype(np.int32), "at": at[chosen].astype(np.int32), "n": n[chosen].astype(np.int32), "seeds": seed[chosen].astype(np.uint32)}
+                yield pd.DataFrame({"part": [number]} | {name: [values.tobytes()] for name, values in columns.items()})
+
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        column = lambda name, kind: np.concatenate([np.frombuffer(v, kind) for v in rows[name]])
+        seeds = column("seeds", np.uint32)
+        order = np.argsort(seeds)
+        same = seeds[order[1:]] == seeds[order[:-1]]
+        chosen = np.sort(order[np.append(same, False) | np.append(False, same)])
+        before = np.cumsum([0] + [len(v) // 8 for v in rows["keys"]])[:-1]
+        texts = (column("texts", np.int32) + np.repeat(before, [len(v) // 4 for v in rows["texts"]]))[chosen]
+        order = np.argsort(texts, kind="stable")
+        chosen, texts = chosen[order], texts[order]
+        packed = np.empty(len(chosen), STRETCH)
+        packed["at"], packed["n"] = column("at", np.int32)[chosen], column("n", np.int32)[chosen]
+        packed["seed"] = seeds[chosen].astype(np.int64) + (int(rows["part"].iloc[0]) << 32)
+        found, starts = np.unique(texts, return_index=True)
+        cuts = np.append(starts, len(texts))
+        return pd.DataFrame({"key": column("keys", np.int64)[found], "sum": column("sums", np.uint32)[found].astype(np.int64), "stretches": [packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
+
+    dealt = marked.select("key", "sum", "body").mapInPandas(deal, "part int, keys binary, sums binary, texts binary, at binary, n binary, seeds binary")
+    wanted = dealt.groupBy("part").applyInPandas(repeated, "key long, sum long, stretches binary")
+    wanted = wanted.groupBy("key", "sum").agg(F.collect_list("stretches").alias("stretches"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The first of equal stretches with its bytes, the others as copies without."""
+        for batch in batches:
+            seen, out = {}, []
+            for row in batch.sort_values(["key", "sum"]).itertuples(index=False):
+                copies, seed = [], 0
+                for at, n, seed in np.unique(np.frombuffer(b"".join(row.stretches), STRETCH)).tolist():
+                    place, part = (row.key, row.sum, at), row.body[at : at + n + size - 1]
+                    if part not in seen:
+                        seen[part] = place
+                        out.append((seed % shards, seed, *place, at + len(part), part))
+                    elif seen[part] != place:
+                        copies.append((at, at + len(part)))
+                if copies:
+                    out += [(seed % shards, seed, row.key, row.sum, a, b, None) for a, b in merged(np.array(copies)).tolist()]
+            yield pd.DataFrame(out, columns=["shard", "seed", "key", "sum", "start", "end", "body"])
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["key", "sum", "at"], ignore_index=True)
+        names = ["key", "sum", "start", "end"]
+        copies, shard = shard.loc[shard["body"].isna(), names], shard[shard["body"].notna()]
+        shard = shard.sort_values(names[:3]).drop_duplicates([*names, "body"])
+        again = shard["body"].duplicated()
+        copies, shard = pd.concat([copies, shard.loc[again, names]]), shard[~again]
+        shard = shard[shard["seed"].duplicated(keep=False)]
         owner, place = later_copies(shard["body"].to_list(), size)
-        found = shard.loc[owner, ["key", "sum"]].reset_index(drop=True)
-        found["start"] = shard["at"].to_numpy()[owner] + place
-        found = found.sort_values(["key", "sum", "start"], ignore_index=True)
-        new = (found[["key", "sum"]].diff().ne(0).any(axis=1) | found["start"].diff().ne(1)).cumsum()
-        return found.groupby(new).agg(key=("key", "first"), sum=("sum", "first"), start=("start", "min"), end=("start", "max")).assign(end=lambda f: f["end"] + size)
-
-    shards = first.count() // shard_stretches + 1
-    alone = first.groupBy("seed").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("seed")
-    dealt = first.join(alone, "seed").select("first.*", "body", F.pmod("seed", F.lit(shards)).alias("shard"))
-    found = dealt.groupBy("shard").applyInPandas(search, "key long, sum long, start int, end int")
-    spans = written(copies.union(found).groupBy("key", "sum").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+        new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(place) != 1))[: len(owner)])
+        found = shard[names].iloc[owner[new]]
+        last = place[np.append(new[1:], len(owner))[: len(new)] - 1]
+        found = found.assign(start=found["start"] + place[new], end=found["start"] + last + size)
+        return pd.concat([copies, found])
+
+    pieces = marked.select("key", "sum", "body").join(wanted, ["key", "sum"]).mapInPandas(cut, "shard long, seed long, key long, sum long, start int, end int, body binary")
+    found = pieces.groupBy("shard").applyInPandas(search, "key long, sum long, start int, end int")
+    spans = written(found.groupBy("key", "sum").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def removed(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def removed(bodies: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
-        for t, given in zip(texts, found):
-            data = body_of(t)
+        for data, given in zip(bodies, found):
             cuts = merged(np.array([(s["start"], s["end"]) for s in given])).tolist() if given is not None and len(given) else []
             edges = [0, *(x for c in cuts for x in c), len(data)]
             rows.append((len(data), sum(b - a for a, b in cuts), len(cuts), b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    cut_rows = marked.join(spans, ["key", "sum"], "left").select("id", removed("text", "spans").alias("r"))
+    cut_rows = marked.join(spans, ["key", "sum"], "left").select("id", removed("body", "spans").alias("r"))
     return cut_rows.select(F.col("id").alias(key), "r.*")
 
 

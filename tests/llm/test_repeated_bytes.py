@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from made_text import prose
 
 from epiframe.llm.repeated_bytes import without_repeats
+from epiframe.session import shared_dir
 
 
 def brute_force(rows: list[tuple], size: int) -> dict:
@@ -46,3 +48,15 @@ def test_empty_table_and_repeated_keys(spark):
     text = prose(random.Random(1), 60)
     rows = spark.createDataFrame([(1, text), (1, text + " end"), (None, "a")], "doc_id long, text string")
     assert without_repeats(rows).count() == 3
+
+
+def test_written_tables_are_small_beside_the_texts(spark):
+    rng = random.Random(5)
+    shared = prose(rng, 3000)
+    texts = [prose(rng, 400) + shared[at : at + 1500] for at in range(0, 12_000, 40)]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet") if f.is_file())
+    before = stored()
+    removed = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).agg({"n_removed": "sum"}).first()[0]
+    assert removed > 300_000
+    assert stored() - before < 0.1 * sum(map(len, texts))
