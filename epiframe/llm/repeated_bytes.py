@@ -6,12 +6,12 @@ starting places with one such gram, and copies can only meet among stretches
 of equal grams.  The grams' hashes are dealt into ranges, packed to a few
 bytes each, and only stretches whose hash occurs again are looked at further.
 
-Those are dealt into shards.  Equal stretches are reduced to their first
-occurrence, because every later one is a copy as a whole; this starts before
-they are sent.  What is left of a shard is sorted by a suffix array of all its
-stretches together, which is built by doubling: the order of strings of 16
-bytes follows from that of their halves, and so on up to ``size``.  Neighbours
-that share ``size`` bytes are copies.
+Of equal stretches, told by a second hash of all their bytes, every later one
+is a copy as a whole.  Only where different stretches have one seed are the
+first of each read from the texts and dealt into shards.  A shard is sorted by
+a suffix array of all its stretches together, which is built by doubling: the
+order of strings of 16 bytes follows from that of their halves, and so on up to
+``size``.  Neighbours that share ``size`` bytes are copies.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ GRAM = 20
 #: Starting places that are cut into stretches at once; their numbers take the last bits of a gram's hash.
 AT_ONCE = 1 << 19
 PLACE = np.uint64(2 * AT_ONCE - 1)
-#: A stretch of a text: its first starting place, the number of them, and its seed.
-STRETCH = np.dtype([("at", np.int32), ("n", np.int32), ("seed", np.int64)])
+#: An odd factor for each place within a stretch, and what takes it back.
+FACTOR = 0xC2B2AE3D27D4EB4F
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -47,33 +48,44 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return grams
 
 
+def powers(factor: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count - 1, factor, np.uint64)), dtype=np.uint64)
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(FACTOR)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def stretches(bodies: list[bytes], size: int) -> tuple[np.ndarray, ...]:
-    """Of every stretch of starting places with one smallest gram: whose it is, first place, number of places, and the gram's hash."""
+    """Of every stretch of starting places with one smallest gram: whose it is, first place, number of places, the gram's hash and one of all bytes."""
     data, ends = np.frombuffer(b"".join(bodies), np.uint8), np.cumsum([len(b) for b in bodies])
-    places, window, firsts, seeds = len(data) - size + 1, size - GRAM + 1, [], []
+    places, window, found = len(data) - size + 1, size - GRAM + 1, []
     if places < 1:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+    begins = np.append(0, ends[:-1])
+    # Strings don't reach from one text into the next.
+    bounds = np.unique(np.append(begins, np.maximum(ends - size + 1, begins)))
+    most = min(AT_ONCE, places) + window
+    factors, inverses = powers(FACTOR, most), powers(INVERSE, most)
     for start in range(0, places, AT_ONCE):
         grams = gram_hashes(data[start : start + AT_ONCE + size - 1].astype(np.uint64))
+        here = len(grams) - window + 1
         least, width = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), 1
         while width * 2 <= window:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
-        least = np.minimum(least[: len(grams) - window + 1], least[window - width :])
-        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-        firsts.append(first + start)
-        seeds.append(grams[least[first] & PLACE])
-    first, seed = np.concatenate(firsts), np.concatenate(seeds)
-    # Strings don't reach from one text into the next.
-    begins = np.append(0, ends[:-1])
-    cuts = np.unique(np.concatenate([first, begins, np.maximum(ends - size + 1, begins)]))
-    cuts = cuts[cuts < places]
-    owner = np.searchsorted(ends, cuts, side="right")
-    inside = cuts + size <= ends[owner]
-    counts, seed = np.diff(np.append(cuts, places)), seed[np.searchsorted(first, cuts, side="right") - 1]
-    # The smallest hashes are spread over all numbers again.
-    seed = (seed ^ (seed >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return owner[inside], (cuts - begins[owner])[inside], counts[inside], (seed ^ (seed >> np.uint64(32)))[inside]
+        least = np.minimum(least[:here], least[window - width :])
+        new = np.append(True, least[1:] != least[:-1])
+        new[bounds[slice(*np.searchsorted(bounds, [start, start + here]))] - start] = True
+        first = np.flatnonzero(new)
+        owner, counts = np.searchsorted(ends, first + start, side="right"), np.diff(np.append(first, here))
+        inside = first + start + size <= ends[owner]
+        first, owner, counts = first[inside], owner[inside], counts[inside]
+        sums = np.append(np.uint64(0), np.cumsum(grams * factors[: len(grams)], dtype=np.uint64))
+        whole = (sums[first + counts + window - 1] - sums[first]) * inverses[first] + counts.astype(np.uint64)
+        found.append((owner, first + start - begins[owner], counts, mixed(grams[least[first] & PLACE]), mixed(whole)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def ranks(keys: np.ndarray) -> np.ndarray:
@@ -140,70 +152,63 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys, sums = batch["key"].to_numpy(np.int64), batch["sum"].to_numpy(np.int64)
-            owner, at, n, seed = stretches(batch["body"].to_list(), size)
+            owner, at, n, seed, whole = stretches(batch["body"].to_list(), size)
             part = ((seed >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             order = np.argsort(part, kind="stable")
             found, starts = np.unique(part[order], return_index=True)
             for number, chosen in zip(found.tolist(), np.split(order, starts[1:])):
                 whose, texts = np.unique(owner[chosen], return_inverse=True)
-                columns = {"keys": keys[whose], "sums": sums[whose].astype(np.uint32), "texts": texts.astype(np.int32), "at": at[chosen].astype(np.int32), "n": n[chosen].astype(np.int32), "seeds": seed[chosen].astype(np.uint32)}
+                columns = {"keys": keys[whose], "sums": sums[whose].astype(np.uint32), "texts": texts.astype(np.int32), "at": at[chosen].astype(np.int32), "n": n[chosen].astype(np.int32), "seeds": seed[chosen].astype(np.uint32), "wholes": whole[chosen]}
                 yield pd.DataFrame({"part": [number]} | {name: [values.tobytes()] for name, values in columns.items()})
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        """Stretches that are copies as a whole, without a seed, and the first of each where several share a seed."""
         column = lambda name, kind: np.concatenate([np.frombuffer(v, kind) for v in rows[name]])
         seeds = column("seeds", np.uint32)
         order = np.argsort(seeds)
         same = seeds[order[1:]] == seeds[order[:-1]]
-        chosen = np.sort(order[np.append(same, False) | np.append(False, same)])
+        chosen = order[np.append(same, False) | np.append(False, same)]
         before = np.cumsum([0] + [len(v) // 8 for v in rows["keys"]])[:-1]
         texts = (column("texts", np.int32) + np.repeat(before, [len(v) // 4 for v in rows["texts"]]))[chosen]
-        order = np.argsort(texts, kind="stable")
-        chosen, texts = chosen[order], texts[order]
-        packed = np.empty(len(chosen), STRETCH)
-        packed["at"], packed["n"] = column("at", np.int32)[chosen], column("n", np.int32)[chosen]
-        packed["seed"] = seeds[chosen].astype(np.int64) + (int(rows["part"].iloc[0]) << 32)
-        found, starts = np.unique(texts, return_index=True)
-        cuts = np.append(starts, len(texts))
-        return pd.DataFrame({"key": column("keys", np.int64)[found], "sum": column("sums", np.uint32)[found].astype(np.int64), "stretches": [packed[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
-
-    dealt = marked.select("key", "sum", "body").mapInPandas(deal, "part int, keys binary, sums binary, texts binary, at binary, n binary, seeds binary")
-    wanted = dealt.groupBy("part").applyInPandas(repeated, "key long, sum long, stretches binary")
-    wanted = wanted.groupBy("key", "sum").agg(F.collect_list("stretches").alias("stretches"))
+        seeds, whole, at, n = seeds[chosen], column("wholes", np.uint64)[chosen], column("at", np.int32)[chosen], column("n", np.int32)[chosen]
+        key, checksum = column("keys", np.int64)[texts], column("sums", np.uint32)[texts].astype(np.int64)
+        order = np.lexsort((at, checksum, key, whole, seeds))
+        seeds, whole, at, n, key, checksum = (v[order] for v in (seeds, whole, at, n, key, checksum))
+        new_seed = np.append(True, seeds[1:] != seeds[:-1])[: len(seeds)]
+        new = new_seed | np.append(True, whole[1:] != whole[:-1])[: len(seeds)]
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # Rows that come twice are one text.
+        copy = (key != key[first]) | (checksum != checksum[first]) | (at != at[first])
+        group = np.cumsum(new_seed) - 1
+        wanted = new & (np.bincount(group[new], minlength=1)[group] > 1)
+        seed = pd.Series(seeds.astype(np.int64) + (int(rows["part"].iloc[0]) << 32), dtype="Int64").mask(copy)
+        return pd.DataFrame({"key": key, "sum": checksum, "at": at, "n": n, "seed": seed})[copy | wanted]
+
+    dealt = marked.select("key", "sum", "body").mapInPandas(deal, "part int, keys binary, sums binary, texts binary, at binary, n binary, seeds binary, wholes binary")
+    again = written(dealt.groupBy("part").applyInPandas(repeated, "key long, sum long, at int, n int, seed long"), "repeated-stretches")
+    copies = again.where("seed is null").select("key", "sum", F.col("at").alias("start"), (F.col("at") + F.col("n") + size - 1).alias("end"))
+    wanted = again.where("seed is not null").groupBy("key", "sum").agg(F.collect_list(F.struct("at", "n", "seed")).alias("s"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The first of equal stretches with its bytes, the others as copies without."""
         for batch in batches:
-            seen, out = {}, []
-            for row in batch.sort_values(["key", "sum"]).itertuples(index=False):
-                copies, seed = [], 0
-                for at, n, seed in np.unique(np.frombuffer(b"".join(row.stretches), STRETCH)).tolist():
-                    place, part = (row.key, row.sum, at), row.body[at : at + n + size - 1]
-                    if part not in seen:
-                        seen[part] = place
-                        out.append((seed % shards, seed, *place, at + len(part), part))
-                    elif seen[part] != place:
-                        copies.append((at, at + len(part)))
-                if copies:
-                    out += [(seed % shards, seed, row.key, row.sum, a, b, None) for a, b in merged(np.array(copies)).tolist()]
-            yield pd.DataFrame(out, columns=["shard", "seed", "key", "sum", "start", "end", "body"])
+            out = [
+                (seed % shards, row.key, row.sum, at, row.body[at : at + n + size - 1])
+                for row in batch.itertuples(index=False) for at, n, seed in zip(row.at.tolist(), row.n.tolist(), row.seed.tolist())
+            ]
+            yield pd.DataFrame(out, columns=["shard", "key", "sum", "at", "body"])
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        names = ["key", "sum", "start", "end"]
-        copies, shard = shard.loc[shard["body"].isna(), names], shard[shard["body"].notna()]
-        shard = shard.sort_values(names[:3]).drop_duplicates([*names, "body"])
-        again = shard["body"].duplicated()
-        copies, shard = pd.concat([copies, shard.loc[again, names]]), shard[~again]
-        shard = shard[shard["seed"].duplicated(keep=False)]
+        shard = shard.sort_values(["key", "sum", "at"]).drop_duplicates(["key", "sum", "at"])
         owner, place = later_copies(shard["body"].to_list(), size)
         new = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(place) != 1))[: len(owner)])
-        found = shard[names].iloc[owner[new]]
         last = place[np.append(new[1:], len(owner))[: len(new)] - 1]
-        found = found.assign(start=found["start"] + place[new], end=found["start"] + last + size)
-        return pd.concat([copies, found])
+        found = shard[["key", "sum", "at"]].iloc[owner[new]]
+        return pd.DataFrame({"key": found["key"], "sum": found["sum"], "start": found["at"] + place[new], "end": found["at"] + last + size})
 
-    pieces = marked.select("key", "sum", "body").join(wanted, ["key", "sum"]).mapInPandas(cut, "shard long, seed long, key long, sum long, start int, end int, body binary")
+    pieces = marked.select("key", "sum", "body").join(wanted, ["key", "sum"]).select("key", "sum", "body", "s.at", "s.n", "s.seed")
+    pieces = pieces.mapInPandas(cut, "shard long, key long, sum long, at int, body binary")
     found = pieces.groupBy("shard").applyInPandas(search, "key long, sum long, start int, end int")
-    spans = written(found.groupBy("key", "sum").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+    spans = written(copies.union(found).groupBy("key", "sum").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def removed(bodies: pd.Series, found: pd.Series) -> pd.DataFrame:
