@@ -65,3 +65,14 @@ def test_blocks_are_counted_in_slices_of_whole_texts():
         assert ids.tolist() == [0, 1, 2, 3, 4] and lengths.tolist() == sizes.tolist() and training.all()
         for got, hashes, keys in ((own, words, words), (earlier, words, before), (both, pairs, pairs)):
             assert got.tolist() == [int((hashes == k).sum()) for k in keys]
+
+
+def test_blocks_and_counts_are_sent_in_few_bytes(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(400)), True) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean").coalesce(1)
+    blocks = language_model.word_blocks(docs, "doc_id", "text", "training", 100_000).cache()
+    size = lambda df: sum(len(v) for r in df.collect() for v in r if isinstance(v, (bytes, bytearray)))
+    assert size(blocks) < 5 * 80_200
+    # One total for each distinct word and pair of the block.
+    assert size(language_model.corpus_counts(blocks, 2)) < 2 * 80_200
