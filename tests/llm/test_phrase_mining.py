@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from epiframe.llm.phrase_mining import collocations
+from epiframe.llm.phrase_mining import added, by_range, collocations
 
 
 def counted_in_full(rows: list[tuple], support: int, most: int) -> list[tuple]:
@@ -49,3 +51,16 @@ def test_equals_full_counts(spark, block_words, parts):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_phrases_are_sent_packed_and_added_up_by_range():
+    rng = np.random.default_rng(5)
+    sent = [np.unique(rng.integers(0, 1 << 20, 30_000).astype(np.uint64) << np.uint64(44), return_counts=True) for _ in range(3)]
+    rows = pd.concat([by_range(*s, 4, block=i) for i, s in enumerate(sent)])
+    assert len(rows) == 12 and sum(map(len, rows["phrases"])) < 4 * 90_000
+    totals = Counter()
+    for part, of in rows.groupby("part"):
+        found, first, counts, cuts = added(of)
+        assert len(first) == len(found) and cuts[-1] >= len(found)
+        totals.update(dict(zip(found.tolist(), counts.tolist())))
+    assert totals == sum((Counter(dict(zip(p.tolist(), n.tolist()))) for p, n in sent), Counter())
