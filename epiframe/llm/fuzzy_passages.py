@@ -5,7 +5,9 @@ smallest hash is used.  Each occurrence of a seed is matched with the seed's
 first occurrence in the corpus, not with all others: a passage in thousands
 of texts makes as many matches as there are texts.  Pairs of seeds that lie
 some thirty words apart are matched in the same way.  So texts with a whole
-passage meet even where each of its lines occurs earlier on its own.
+passage meet even where each of its lines occurs earlier on its own.  Most
+seeds occur once, so all are sent only once, in packed rows for ranges of
+hashes, and only matches go further.
 
 Within a pair of texts, matches in the same order are chained at a cost that
 grows with the gaps between them.  A Fenwick tree holds the best chain so far
@@ -16,13 +18,16 @@ with enough equal words is the passage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.tables import read, written
+from epiframe.llm.packed import packed, packed_sorted, range_cuts, unpacked, unpacked_sorted
+from epiframe.llm.tables import read, rows_per_batch, written
 
 SEED_WORDS = 5
 WINDOW = 5
@@ -32,6 +37,12 @@ PAIR_GAP = 25
 #: Cost of each word between two matches, in either text; a match earns its own words.
 GAP_COST = 0.05
 LAG = 100
+#: Texts, or pairs of stretches, that Python gets at once.
+TEXTS_AT_ONCE = 500
+#: Seeds that a task packs, or compares, at once.
+SEEDS_AT_ONCE = 1_500_000
+#: Last bits of a seed's hash that are not sent; those left tell a range's seeds apart.
+SPARE_BITS = np.uint64(12)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -40,26 +51,88 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh32_intdigest, found), np.uint32, len(found))
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, first and last places of the chosen runs of words and pairs of runs; none for shorter texts."""
-    n = len(words) - SEED_WORDS + 1
-    if n < 1:
-        return (np.empty(0, np.int64),) * 3
-    runs = np.zeros(n, np.uint64)
+def seeds(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Of the chosen runs of words and pairs of runs: which text, hash, first and last place; none for shorter texts."""
+    # Room after each text keeps windows from reaching the next one.
+    room = np.zeros(SEED_WORDS + PAIR_WINDOW, np.uint32)
+    words = np.concatenate([part for text in texts for part in (text, room)])
+    counts = np.array([len(text) for text in texts])
+    owner = np.repeat(np.arange(len(texts)), counts + len(room))[: len(words) - SEED_WORDS + 1]
+    at = np.arange(len(owner)) - (np.cumsum(counts + len(room)) - counts - len(room))[owner]
+    left = counts[owner] - at - SEED_WORDS
+    runs = np.zeros(len(owner), np.uint64)
     for i in range(SEED_WORDS):
-        runs = (runs ^ words[i : n + i]) * np.uint64(0x9E3779B97F4A7C15)
+        runs = (runs ^ words[i : len(runs) + i]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(31)
-
-    def smallest(window: int) -> np.ndarray:
-        windows = np.lib.stride_tricks.sliding_window_view(runs, min(window, n))
-        return windows.argmin(axis=1) + np.arange(len(windows))
-
-    places, far = np.unique(smallest(WINDOW)), smallest(PAIR_WINDOW)
-    first = np.unique(far)
-    first = first[first + PAIR_GAP < len(far)]
-    second = far[first + PAIR_GAP]
+    runs[left < 0] = np.iinfo(np.uint64).max
+
+    def smallest(window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the smallest run in the window from each place on, and which windows lie in a text or hold all of it."""
+        least, where = runs[: len(runs) - window + 1].copy(), np.arange(len(runs) - window + 1)
+        for i in range(1, window):
+            following = runs[i : len(least) + i]
+            lower = np.flatnonzero(following < least)
+            least[lower], where[lower] = following[lower], lower + i
+        inside = left[: len(least)]
+        return where, (inside >= window - 1) | ((at[: len(least)] == 0) & (inside >= 0))
+
+    def distinct(places: np.ndarray) -> np.ndarray:
+        return places[np.append(True, places[1:] != places[:-1])[: len(places)]]
+
+    where, inside = smallest(WINDOW)
+    places = distinct(where[inside])
+    where, inside = smallest(PAIR_WINDOW)
+    first = distinct(where[inside])
+    first = first[left[first] >= PAIR_GAP + PAIR_WINDOW - 1]
+    second = where[first + PAIR_GAP]
     pairs = (runs[first] * np.uint64(0xD6E8FEB86659FD93)) ^ runs[second]
-    return np.append(runs[places], pairs).view(np.int64), np.append(places, first), np.append(places, second)
+    first, second = np.append(places, first), np.append(places, second)
+    return owner[first], np.append(runs[places], pairs), at[first].astype(np.int32), at[second].astype(np.int32)
+
+
+def by_range(found: list[tuple[np.ndarray, ...]], parts: int) -> pd.DataFrame:
+    """Seeds (text, hash, first and last place) dealt into equal ranges of hashes: a packed row for each range, in the order of the hashes."""
+    ids, hashes, at, to = (np.concatenate(v) for v in zip(*found))
+    # Chosen hashes are small ones; the product spreads them evenly.
+    hashes *= np.uint64(0xC2B2AE3D27D4EB4F)
+    order = np.argsort(hashes)
+    ids, hashes, at, length = ids[order], hashes[order], at[order], (to - at)[order]
+    numbers, cuts = range_cuts(hashes, parts)
+    rows = []
+    for number, a, b in zip(numbers.tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
+        texts, whose = np.unique(ids[a:b], return_inverse=True)
+        places = np.concatenate([whose.astype(np.int32), at[a:b], length[a:b]])
+        rows.append((number, packed_sorted(texts.view(np.uint64)), packed_sorted(hashes[a:b] >> SPARE_BITS), packed(places)))
+    return pd.DataFrame(rows, columns=["part", "ids", "seeds", "places"])
+
+
+def first_matches(rows: pd.DataFrame) -> np.ndarray:
+    """Each occurrence of a seed with the seed's first one, if that is in another text: both texts, both first places, both last places."""
+    ids, hashes, places = [], [], []
+    for row in rows.itertuples(index=False):
+        whose, at, length = unpacked(row.places, np.int32).reshape(3, -1)
+        ids.append(unpacked_sorted(row.ids).view(np.int64)[whose])
+        hashes.append(unpacked_sorted(row.seeds))
+        places.append(np.stack([at, at + length]))
+    ids, hashes, places = np.concatenate(ids), np.concatenate(hashes), np.concatenate(places, axis=1)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    again = order[np.append(same, False) | np.append(False, same)]
+    ids, hashes, (at, to) = ids[again], hashes[again], places[:, again]
+    order = np.lexsort((to, at, ids, hashes))
+    ids, hashes, at, to = ids[order], hashes[order], at[order], to[order]
+    new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    return np.stack([ids, ids[first], at, at[first], to, to[first]])[:, ids != ids[first]]
+
+
+def by_text(matches: np.ndarray, parts: int) -> pd.DataFrame:
+    """The matches dealt by a hash of their text: a packed row for each part."""
+    part = ((matches[0].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)
+    order = np.lexsort((matches[2], matches[0], part))
+    numbers, starts = np.unique(part[order], return_index=True)
+    groups = np.split(matches[:, order], starts[1:], axis=1)
+    return pd.DataFrame({"part": numbers.astype(np.int32), "matches": [packed(np.ravel(g)) for g in groups[: len(numbers)]]})
 
 
 def chains(at: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -180,32 +253,46 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     order; a single run of five words is too common to tell.  Null, empty and short texts share nothing; rows without a key are
     left out.  Rows that repeat a key count as one text, read from either.
     """
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
-
-    @F.pandas_udf("array<struct<seed:long,at:int,to:int>>")
-    def seeded(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: [{"seed": s, "at": p, "to": q} for s, p, q in zip(*(x.tolist() for x in seeds(word_hashes(t))))], na_action=None)
-
-    placed = written(texts.select("id", F.explode(seeded("text")).alias("s")).select("id", "s.*"), "seeds")
-    first = placed.groupBy("seed").agg(F.min(F.struct("id", "at", "to")).alias("first"), F.max("id").alias("last")).where(F.col("last") != F.col("first.id"))
-    matches = placed.join(first, "seed").where(F.col("id") != F.col("first.id"))
-    matches = matches.groupBy("id").agg(F.collect_list(F.struct(
-        F.col("first.id").alias("other"), "at", F.col("first.at").alias("other_at"), "to", F.col("first.to").alias("other_to"),
-    )).alias("matches"))
-
-    @F.pandas_udf("array<struct<other:long,start:int,end:int,other_start:int,other_end:int>>")
-    def chained(column: pd.Series) -> pd.Series:
-        def of(found) -> list[tuple]:
-            rows = np.array([(m["other"], m["at"], m["other_at"], m["to"], m["other_to"]) for m in found], np.int64)
-            rows = np.unique(np.concatenate([rows[:, :3], rows[:, [0, 3, 4]]]), axis=0)
-            groups = np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1)
-            found = [(int(g[0, 0]), *c) for g in groups for c in chains(g[:, 1], g[:, 2])]
-            names = ("other", "start", "end", "other_start", "other_end")
-            return [dict(zip(names, c)) for c in found if c[2] - c[1] > SEED_WORDS]
-
-        return column.map(of)
-
-    linked = written(matches.select("id", F.explode(chained("matches")).alias("c")).select("id", "c.*"), "chains")
+    spark = docs.sparkSession
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    # About one seed for each twelve bytes.
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (12 * SEEDS_AT_ONCE) + 1
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, size = [], 0
+        for batch in batches:
+            if len(batch):
+                owner, *rest = seeds([word_hashes(body) for body in batch["text"]])
+                found.append((batch["id"].to_numpy(np.int64)[owner], *rest))
+                size += len(owner)
+            if size >= SEEDS_AT_ONCE:
+                yield by_range(found, parts)
+                found, size = [], 0
+        if size:
+            yield by_range(found, parts)
+
+    def matched(rows: pd.DataFrame) -> pd.DataFrame:
+        return by_text(first_matches(rows), parts)
+
+    def chained(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.concatenate([unpacked(v, np.int64).reshape(6, -1) for v in rows["matches"]], axis=1)
+        found = np.concatenate([found[:4], found[[0, 1, 4, 5]]], axis=1)
+        found = found[:, np.lexsort(found[::-1])]
+        found = found[:, np.append(True, (found[:, 1:] != found[:, :-1]).any(axis=0))]
+        starts = np.flatnonzero(np.append(True, (found[:2, 1:] != found[:2, :-1]).any(axis=0)))
+        ends = np.append(starts[1:], found.shape[1])
+        several = ends - starts > 1
+        out = [
+            (*found[:2, a].tolist(), *c)
+            for a, b in zip(starts[several].tolist(), ends[several].tolist()) for c in chains(found[2, a:b], found[3, a:b]) if c[1] - c[0] > SEED_WORDS
+        ]
+        return pd.DataFrame(out, columns=["id", "other", "start", "end", "other_start", "other_end"])
+
+    packs = texts.mapInPandas(dealt, "part int, ids binary, seeds binary, places binary")
+    matches = packs.groupBy("part").applyInPandas(matched, "part int, matches binary")
+    linked = matches.groupBy("part").applyInPandas(chained, "id long, other long, start int, end int, other_start int, other_end int")
+    with rows_per_batch(spark, TEXTS_AT_ONCE):
+        linked = written(linked, "chains")
     wanted = linked.select("id", "start", "end").union(linked.select("other", "other_start", "other_end")).distinct()
     wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
 
@@ -222,8 +309,11 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
         return pd.Series([of(b, a) for b, a in zip(column, stretches)])
 
     pieces = texts.join(wanted, "id").select("id", F.explode(cut("text", "wanted")).alias("p"))
-    pieces = written(pieces.groupBy("id", "p.start", "p.end").agg(F.min(F.struct("p.lead", "p.words")).alias("piece")), "stretches")
-    both = linked.join(pieces, ["id", "start", "end"]).join(pieces.toDF("other", "other_start", "other_end", "other_piece"), ["other", "other_start", "other_end"])
+    with rows_per_batch(spark, TEXTS_AT_ONCE):
+        pieces = written(pieces.select("id", "p.*"), "stretches")
+    pieces = pieces.groupBy("id", "start", "end").agg(F.min(F.struct("lead", "words")).alias("piece"))
+    # A text has few partners but may be the partner of many, so the pairs end up dealt by their own text.
+    both = linked.join(pieces.toDF("other", "other_start", "other_end", "other_piece"), ["other", "other_start", "other_end"]).join(pieces, ["id", "start", "end"])
 
     @F.pandas_udf("start int, end int, other_start int, other_end int, equal double")
     def compared(one: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
@@ -233,14 +323,14 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
         ]
         return pd.DataFrame(rows, columns=["start", "end", "other_start", "other_end", "equal"])
 
-    # The pairs are few bytes but much work, so they are dealt out by number.
-    both = both.repartition(linked.count() // 200 + 1)
     result = both.withColumn("fit", compared("piece", "other_piece")).select(
-        F.col("id").alias(key), (F.col("start") + F.col("fit.start")).alias("start_word"), (F.col("start") + F.col("fit.end")).alias("end_word"),
+        F.col("id").cast(docs.schema[key].dataType).alias(key), (F.col("start") + F.col("fit.start")).alias("start_word"), (F.col("start") + F.col("fit.end")).alias("end_word"),
         F.col("other").alias(f"other_{key}"), (F.col("other_start") + F.col("fit.other_start")).alias("other_start_word"),
         (F.col("other_start") + F.col("fit.other_end")).alias("other_end_word"), F.col("fit.equal").alias("equal"),
     )
-    return result.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("equal") >= least_equal - 1e-9)).distinct()
+    result = result.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("equal") >= least_equal - 1e-9)).distinct()
+    with rows_per_batch(spark, TEXTS_AT_ONCE):
+        return written(result, "passages")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from made_text import prose
 
 from epiframe.llm.decontamination import leaks
 from epiframe.llm.fuzzy_passages import shared_passages
+from epiframe.session import shared_dir
 
 
 def with_edits(rng: random.Random, text: str, every: int) -> str:
@@ -57,6 +59,18 @@ def test_passage_whose_halves_occur_earlier(spark):
     assert (3, 2) in {(r.doc_id, r.other_doc_id) for r in rows}
 
 
+def test_texts_that_share_nothing_take_no_storage(spark):
+    rng = random.Random(14)
+    texts = [prose(rng, 300) for _ in range(200)]
+    texts.append(texts[0])
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = stored()
+    rows = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.other_doc_id, r.end_word - r.start_word) for r in rows] == [(200, 0, 300)]
+    assert stored() - before < sum(map(len, texts)) / 10
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(8)
     items = [prose(rng, 30, "second") for _ in range(20)] + [None, "", "too short"]
